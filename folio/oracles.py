@@ -1,0 +1,7 @@
+"""DuckDB statements that state what some queries return, used by the tests.
+
+Each is written against the landing tables registered as views under their
+own names; the Spark query and the statement must return the same rows.
+"""
+
+ORACLES: dict[str, str] = {}
