@@ -191,3 +191,40 @@ def analytic_roles(lines: DataFrame, analytic: DataFrame, settings: Settings = D
     keys = tagged.select("top_key").filter("top_key IS NOT NULL").distinct()
     roles = distribution_roles(keys, analytic, settings)
     return tagged.join(roles, "top_key", "left")
+
+
+# Reference SQL (DuckDB) for the tests.
+ACCOUNT_HIERARCHY_SQL = """
+SELECT id AS account_id, code,
+       CASE WHEN length(code) >= 1 THEN substr(code, 1, 1) END AS level1,
+       CASE WHEN length(code) >= 2 THEN substr(code, 1, 2) END AS level2,
+       CASE WHEN length(code) >= 4 THEN substr(code, 1, 4) END AS level4,
+       CASE WHEN length(code) >= 6 THEN substr(code, 1, 6) END AS level6,
+       CASE WHEN substr(code, 1, 1) IN ('1', '5', '6', '7', '8') THEN 'debit'
+            WHEN substr(code, 1, 1) IN ('2', '3', '4', '9') THEN 'credit' END AS nature
+FROM ledger_accounts
+"""
+
+BARCODE_AUDIT_SQL = """
+WITH b AS (SELECT id, trim(barcode) AS t FROM products)
+SELECT id AS product_id,
+       CASE WHEN t IS NULL OR t = '' THEN NULL
+            WHEN NOT regexp_full_match(t, '[0-9]{13}') THEN false
+            ELSE (10 - (
+                  list_sum(list_transform(range(1, 13), lambda i: CAST(substr(t, i, 1) AS INTEGER) * CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END))
+                 ) % 10) % 10 = CAST(substr(t, 13, 1) AS INTEGER) END AS barcode_ok
+FROM b
+"""
+
+KIT_COMPONENTS_SQL = """
+WITH ph AS (SELECT * FROM bom_lines WHERE bom_type = 'phantom'),
+cover AS (
+  SELECT kit_product_id AS kit_id, * FROM ph WHERE kit_product_id IS NOT NULL
+  UNION ALL
+  SELECT p.id AS kit_id, ph.* FROM ph JOIN products p ON p.template_id = ph.template_id WHERE ph.kit_product_id IS NULL),
+chosen AS (SELECT kit_id, max(bom_id) AS bom_id FROM cover GROUP BY kit_id)
+SELECT c.kit_id, c.component_id,
+       round(sum(c.quantity / CASE WHEN coalesce(c.batch_quantity, 0) = 0 THEN 1 ELSE c.batch_quantity END), 6) AS quantity
+FROM cover c JOIN chosen USING (kit_id, bom_id) GROUP BY ALL
+"""
+

@@ -358,3 +358,108 @@ def run_close(ledger: DataFrame, posted: DataFrame, all_moves: DataFrame, reconc
     void = mirror_reversals(cbridge, prints, flags)
     closed = close_ledger(ledger, void, cbridge, dbridge)
     return Close(doc_rev, cancelled, flags, cbridge, dbridge, prints, void, closed)
+
+
+# Reference SQL (DuckDB) for the tests. It states the close independently:
+# the reference tier is a plain containment join here.
+def _close_sql(tail: str) -> str:
+    from folio.operators.ledger import LEDGER_CTE
+
+    return LEDGER_CTE + CLOSE_CTES + tail
+
+
+CLOSE_CTES = """
+, docs AS (
+  SELECT move_id, any_value(move_type) AS move_type, any_value(doc_kind) AS doc_kind,
+         any_value(move_partner_id) AS partner_id, any_value(move_invoice_date) AS invoice_date,
+         any_value(move_ref) AS ref, any_value(reversed_entry_id) AS reversed_entry_id, sum(net) AS revenue
+  FROM ledger WHERE cls = 4 GROUP BY move_id),
+cancelled AS (
+  SELECT c.move_id AS credit_note_id, min(d.move_id) AS debit_note_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY partner_id, invoice_date, revenue ORDER BY move_id) AS rn
+        FROM docs WHERE doc_kind = 'credit_note') c
+  JOIN (SELECT *, row_number() OVER (PARTITION BY partner_id, invoice_date, revenue ORDER BY move_id) AS rn
+        FROM docs WHERE doc_kind = 'debit_note' AND ref IS NULL AND revenue > 0) d
+    ON c.partner_id = d.partner_id AND c.invoice_date = d.invoice_date AND c.rn = d.rn AND abs(d.revenue + c.revenue) <= 1
+  GROUP BY c.move_id),
+cov AS (
+  SELECT reversed_entry_id AS move_id, -sum(revenue) AS coverage FROM docs
+  WHERE doc_kind = 'credit_note' AND move_id NOT IN (SELECT credit_note_id FROM cancelled) GROUP BY 1),
+void_inv AS (
+  SELECT d.move_id FROM docs d JOIN cov USING (move_id)
+  WHERE d.move_type = 'out_invoice' AND d.revenue > 0 AND cov.coverage >= 0.99 * d.revenue),
+flags AS (
+  SELECT move_id,
+         coalesce(move_id IN (SELECT move_id FROM void_inv), false)
+         OR (doc_kind = 'credit_note' AND coalesce(reversed_entry_id IN (SELECT move_id FROM void_inv), false))
+         OR coalesce(move_id IN (SELECT credit_note_id FROM cancelled), false) AS is_void
+  FROM docs WHERE move_type IN ('out_invoice', 'out_refund')),
+pm AS (
+  SELECT *, CASE WHEN move_type = 'out_invoice' AND journal_id IN (14, 15) THEN 'debit_note'
+                 WHEN move_type = 'out_invoice' THEN 'invoice'
+                 WHEN move_type = 'out_refund' THEN 'credit_note' END AS doc_kind
+  FROM m WHERE state = 'posted'),
+targets AS (SELECT id AS invoice_id, number, partner_id, invoice_date AS sale_date FROM pm WHERE doc_kind = 'invoice' AND invoice_date IS NOT NULL),
+notes AS (SELECT id AS note_id, reversed_entry_id, ref, partner_id FROM pm WHERE doc_kind = 'credit_note'),
+t1 AS (
+  SELECT n.note_id, t.invoice_id, 1.0::DOUBLE AS share, t.sale_date, 'reversal' AS method
+  FROM notes n JOIN targets t ON t.invoice_id = n.reversed_entry_id),
+r2 AS (
+  SELECT DISTINCT n.note_id, t.invoice_id, t.sale_date FROM notes n
+  JOIN targets t ON t.partner_id = n.partner_id AND contains(n.ref, t.number)
+  WHERE n.note_id NOT IN (SELECT note_id FROM t1)),
+t2 AS (
+  SELECT note_id, any_value(invoice_id) AS invoice_id, 1.0::DOUBLE AS share, any_value(sale_date) AS sale_date, 'reference' AS method
+  FROM r2 GROUP BY note_id HAVING count(*) = 1),
+recv AS (SELECT line_id, move_id FROM ledger WHERE is_receivable),
+amt AS (
+  SELECT cl.move_id AS note_id, dl.move_id AS invoice_id, sum(r.amount) AS amount
+  FROM reconciliations r JOIN recv cl ON cl.line_id = r.credit_line_id JOIN recv dl ON dl.line_id = r.debit_line_id
+  WHERE cl.move_id IN (SELECT note_id FROM notes) AND cl.move_id NOT IN (SELECT note_id FROM t1)
+    AND cl.move_id NOT IN (SELECT note_id FROM t2) AND dl.move_id IN (SELECT invoice_id FROM targets)
+  GROUP BY ALL),
+t3 AS (
+  SELECT a.note_id, a.invoice_id, (a.amount / sum(a.amount) OVER (PARTITION BY a.note_id))::DOUBLE AS share, t.sale_date,
+         'reconciliation' AS method
+  FROM amt a JOIN targets t USING (invoice_id)
+  QUALIFY sum(a.amount) OVER (PARTITION BY a.note_id) > 0),
+bridge AS (SELECT * FROM t1 UNION ALL SELECT * FROM t2 UNION ALL SELECT * FROM t3),
+dn AS (SELECT id AS debit_note_id, trim(split_part(ref, ',', 1)) AS cited, partner_id, company_id FROM pm WHERE doc_kind = 'debit_note'),
+cn AS (SELECT id AS note_id, number AS cited, partner_id, company_id, reversed_entry_id FROM pm WHERE doc_kind = 'credit_note'),
+linked AS (SELECT dn.debit_note_id, min(cn.note_id) AS note_id FROM dn JOIN cn USING (cited, partner_id, company_id) GROUP BY 1),
+main AS (
+  SELECT note_id, invoice_id, sale_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY note_id ORDER BY share DESC, invoice_id) AS rn FROM bridge) WHERE rn = 1),
+dbridge AS (
+  SELECT l.debit_note_id, l.note_id, coalesce(mn.invoice_id, cn.reversed_entry_id) AS invoice_id,
+         CASE WHEN mn.note_id IS NOT NULL THEN mn.sale_date WHEN cn.reversed_entry_id IS NOT NULL THEN rm.invoice_date END AS sale_date,
+         CASE WHEN mn.note_id IS NOT NULL THEN 'bridge' WHEN cn.reversed_entry_id IS NOT NULL THEN 'reversal' END AS method
+  FROM linked l JOIN cn ON cn.note_id = l.note_id LEFT JOIN main mn ON mn.note_id = l.note_id
+  LEFT JOIN m rm ON rm.id = cn.reversed_entry_id),
+fp_items AS (
+  SELECT move_id, product_id, abs(sum(coalesce(quantity, 0))) AS q FROM ledger
+  WHERE cls = 4 AND is_sale AND product_id IS NOT NULL GROUP BY ALL),
+fps AS (
+  SELECT move_id, string_agg(product_id::VARCHAR || ':' || round(q, 3)::DECIMAL(38, 3)::VARCHAR, ';' ORDER BY product_id) AS fingerprint
+  FROM fp_items GROUP BY move_id),
+prints AS (
+  SELECT d.move_id, d.revenue, coalesce(f.fingerprint, '') AS fingerprint
+  FROM docs d LEFT JOIN fps f USING (move_id) WHERE d.move_type IN ('out_invoice', 'out_refund')),
+pairs AS (
+  SELECT b.note_id, b.invoice_id FROM bridge b JOIN prints n ON n.move_id = b.note_id JOIN prints i ON i.move_id = b.invoice_id
+  WHERE b.share > 0.999 AND i.revenue > 0 AND -n.revenue BETWEEN 0.99 * i.revenue AND 1.01 * i.revenue AND n.fingerprint = i.fingerprint),
+void AS (SELECT move_id FROM flags WHERE is_void UNION SELECT note_id FROM pairs UNION SELECT invoice_id FROM pairs),
+single AS (SELECT note_id AS move_id, any_value(sale_date) AS sd FROM bridge GROUP BY note_id HAVING count(*) = 1),
+closed AS (
+  SELECT l.*, coalesce(l.move_id IN (SELECT move_id FROM void), false) AS is_void,
+         coalesce(db.sale_date, s.sd, l.invoice_date) AS sale_date
+  FROM ledger l LEFT JOIN dbridge db ON db.debit_note_id = l.move_id LEFT JOIN single s ON s.move_id = l.move_id)
+"""
+
+CANCELLED_CREDIT_NOTES_SQL = _close_sql("SELECT credit_note_id, debit_note_id FROM cancelled")
+REVERSAL_FLAGS_SQL = _close_sql("SELECT move_id, is_void FROM flags")
+CREDIT_NOTE_BRIDGE_SQL = _close_sql("SELECT note_id, invoice_id, share, sale_date, method FROM bridge")
+DEBIT_NOTE_BRIDGE_SQL = _close_sql("SELECT debit_note_id, note_id, invoice_id, sale_date, method FROM dbridge")
+DOCUMENT_FINGERPRINTS_SQL = _close_sql("SELECT move_id, revenue, fingerprint FROM prints")
+MIRROR_REVERSALS_SQL = _close_sql("SELECT move_id FROM void")
+LEDGER_CLOSE_SQL = _close_sql("SELECT line_id, move_id, is_void, sale_date FROM closed")

@@ -198,3 +198,41 @@ def rebuild_range(current: DataFrame, fresh: DataFrame, start: dt.date, end: dt.
     inside = F.col("date").between(F.lit(start), F.lit(end))
     keep = current.filter(~inside | F.col("date").isNull())
     return keep.unionByName(fresh.filter(inside))
+
+
+# Reference SQL (DuckDB) for the tests: the posted ledger as common table
+# expressions, and the published fact built from it.
+LEDGER_CTE = """
+WITH l AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_date DESC) AS rn FROM move_lines) WHERE rn = 1),
+m AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_date DESC) AS rn FROM moves) WHERE rn = 1),
+ledger AS (
+  SELECT l.id AS line_id, l.move_id, m.number, m.move_type, l.account_id, a.code AS account_code, l.partner_id,
+         l.product_id, l.journal_id, l.company_id, l.date, l.invoice_date, l.due_date,
+         coalesce(l.debit, 0) AS debit, coalesce(l.credit, 0) AS credit,
+         coalesce(l.credit, 0) - coalesce(l.debit, 0) AS net, l.residual,
+         m.move_type IN ('out_invoice', 'out_refund') AS is_sale,
+         coalesce(l.account_type = 'asset_receivable', false) AS is_receivable, l.write_date,
+         TRY_CAST(substr(a.code, 1, 1) AS INTEGER) AS cls, l.quantity, l.total, l.subtotal, l.currency,
+         m.journal_id AS move_journal_id, m.partner_id AS move_partner_id, m.invoice_date AS move_invoice_date,
+         m.ref AS move_ref, m.reversed_entry_id, m.partner_type,
+         CASE WHEN m.move_type = 'out_invoice' AND m.journal_id IN (14, 15) THEN 'debit_note'
+              WHEN m.move_type = 'out_invoice' THEN 'invoice'
+              WHEN m.move_type = 'out_refund' THEN 'credit_note' END AS doc_kind
+  FROM l JOIN m ON m.id = l.move_id AND m.state = 'posted'
+  LEFT JOIN ledger_accounts a ON a.id = l.account_id)
+"""
+
+LEDGER_BATCH_LOAD_SQL = LEDGER_CTE + """
+SELECT line_id, move_id, number, move_type, account_id, account_code, partner_id, product_id, journal_id, company_id,
+       date, invoice_date, due_date, debit, credit, net, residual, is_sale, is_receivable, write_date
+FROM ledger
+"""
+
+CHANGES_SINCE_MARKS_SQL = """
+SELECT id, write_date, greatest(TIMESTAMPTZ '2025-06-30 00:00:00+00', (SELECT max(write_date) FROM move_lines)) AS next_mark
+FROM move_lines WHERE write_date > TIMESTAMPTZ '2025-06-30 00:00:00+00'
+"""

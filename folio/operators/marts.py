@@ -237,3 +237,13 @@ def product_costing(net_sales: DataFrame, products: DataFrame, kits: DataFrame)
         .withColumn("unit_cost", money(unit))
         .select("line_id", "linked_invoice_id", "product_id", "unit_cost", money(F.col("unit_cost") * F.col("quantity")).alias("line_cost"))
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+BUDGET_MONTHLY_SQL = """
+SELECT date_trunc('month', TRY_STRPTIME(trim(date), '%Y-%m-%d'))::DATE AS month, upper(trim(channel)) AS category,
+       sum(coalesce(TRY_CAST(trim(amount) AS DECIMAL(18, 4)), 0)) AS budget,
+       sum(coalesce(TRY_CAST(trim(amount_with_vat) AS DECIMAL(18, 4)), 0)) AS budget_with_vat
+FROM budget_text WHERE TRY_STRPTIME(trim(date), '%Y-%m-%d') IS NOT NULL
+GROUP BY ALL
+"""

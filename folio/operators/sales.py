@@ -274,3 +274,50 @@ def implied_fx(ledger: DataFrame) -> DataFrame:
             F.when(has_rate, money(F.col("total").cast("double") * ratio)).alias("total_cop"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+def _sales_sql(tail: str) -> str:
+    from folio.operators.documents import CLOSE_CTES
+    from folio.operators.ledger import LEDGER_CTE
+
+    return LEDGER_CTE + CLOSE_CTES + SALES_CTES + tail
+
+
+SALES_CTES = """
+, taxes AS (
+  SELECT move_id,
+         sum(CASE WHEN cls = 4 THEN net ELSE 0 END) AS base,
+         sum(CASE WHEN account_code LIKE '2408%' THEN net ELSE 0 END) AS vat,
+         sum(CASE WHEN account_code LIKE '1355%' THEN debit - credit ELSE 0 END) AS withholding,
+         sum(CASE WHEN is_receivable THEN debit - credit ELSE 0 END) AS total
+  FROM ledger WHERE is_sale GROUP BY move_id),
+slines AS (
+  SELECT c.* FROM closed c JOIN products p ON p.id = c.product_id
+  WHERE c.cls = 4 AND c.is_sale AND NOT c.is_void AND (p.code LIKE 'HC%' OR p.code LIKE 'SP%' OR p.code LIKE 'KT%')),
+srows AS (
+  SELECT line_id, NULL::BIGINT AS linked_invoice_id, move_id, move_type, partner_id, product_id, company_id, date, invoice_date,
+         invoice_date AS sale_date, quantity::DOUBLE AS q, net::DOUBLE AS n
+  FROM slines WHERE doc_kind = 'invoice'
+  UNION ALL
+  SELECT l.line_id, b.invoice_id, l.move_id, l.move_type, l.partner_id, l.product_id, l.company_id, l.date, l.invoice_date,
+         b.sale_date, -l.quantity::DOUBLE * b.share, l.net::DOUBLE * b.share
+  FROM slines l JOIN bridge b ON b.note_id = l.move_id WHERE l.doc_kind = 'credit_note'
+  UNION ALL
+  SELECT l.line_id, NULL::BIGINT, l.move_id, l.move_type, l.partner_id, l.product_id, l.company_id, l.date, l.invoice_date,
+         db.sale_date, l.quantity::DOUBLE, l.net::DOUBLE
+  FROM slines l JOIN dbridge db ON db.debit_note_id = l.move_id WHERE l.doc_kind = 'debit_note'),
+net_sales AS (
+  SELECT line_id, linked_invoice_id, move_id, move_type, partner_id, product_id, company_id, date, invoice_date, sale_date,
+         round(q, 4) AS quantity, round(n, 4) AS net,
+         CASE WHEN t.base <> 0 THEN round(n * (1 + t.vat::DOUBLE / t.base::DOUBLE), 4) END AS net_with_vat,
+         CASE WHEN t.base <> 0 THEN round(n * t.total::DOUBLE / t.base::DOUBLE, 4) END AS receivable
+  FROM srows LEFT JOIN taxes t USING (move_id))
+"""
+
+NET_SALES_SQL = _sales_sql("SELECT * FROM net_sales")
+ENTRY_TAXES_SQL = _sales_sql("SELECT move_id, base, vat, withholding, total FROM taxes")
+REVENUE_LINES_SQL = _sales_sql("""
+SELECT line_id, move_id, move_type, product_id, partner_id, date, net AS revenue FROM closed
+WHERE cls = 4 AND move_type IN ('out_invoice', 'out_refund') AND NOT is_void
+""")

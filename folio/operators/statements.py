@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from folio.functions.columns import money, month_start
 from folio.settings import DEFAULT, Settings
 
-ZERO = F.lit(0).cast("decimal(18,4)")
+def _zero():
+    return F.lit(0).cast("decimal(18,4)")
 
 
 def trial_balance(ledger: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def balance_monthly(trial: DataFrame, accounts: DataFrame) -> DataFrame:
     grid = pairs.crossJoin(F.broadcast(months))
     moved = grid.join(trial.select("company_id", "account_id", "month", "movement"), ["company_id", "account_id", "month"], "left")
     sign = F.when(F.col("account_class").isin(2, 3), -1).otherwise(1)
-    mv = F.coalesce("movement", ZERO) * sign
+    mv = F.coalesce("movement", _zero()) * sign
     w = Window.partitionBy("company_id", "account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return moved.select(
         "company_id", "account_id", "month",
@@ -78,7 +79,7 @@ def _prefix_sum(code: Column, value: Column, include: tuple[str, ...], exclude:
         cond = cond | code.startswith(p)
     for p in exclude:
         cond = cond & ~code.startswith(p)
-    return F.coalesce(F.sum(F.when(cond, value)), ZERO)
+    return F.coalesce(F.sum(F.when(cond, value)), _zero())
 
 
 def pnl_subtotals(trial: DataFrame, accounts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -108,7 +109,7 @@ def pnl_subtotals(trial: DataFrame, accounts: DataFrame, settings: Settings = DE
     operating = gross - F.col("g51") - F.col("g52") - F.col("dep5")
     ebitda = operating + F.col("dep5") + F.col("dep52")
     pretax = operating + F.col("other_income") - F.col("g53")
-    provision = money(rate * F.greatest(pretax, ZERO).cast("double"))
+    provision = money(rate * F.greatest(pretax, _zero()).cast("double"))
     out = sums.select(
         "company_id", "month", F.col("revenue").cast("decimal(18,4)").alias("revenue"),
         F.when(ok, gross).cast("decimal(18,4)").alias("gross"),
@@ -286,7 +287,64 @@ def balance_sheet(trial: DataFrame, accounts: DataFrame, company_id: int, as_of:
     )
     result = (
         tb.filter(F.col("account_class").between(4, 7))
-        .agg(F.coalesce(F.sum(-F.col("movement")), ZERO).cast("decimal(18,4)").alias("amount"))
+        .agg(F.coalesce(F.sum(-F.col("movement")), _zero()).cast("decimal(18,4)").alias("amount"))
         .select(F.lit(3).alias("section"), F.lit("result").alias("line"), "amount")
     )
     return sheet.unionByName(result)
+
+
+# Reference SQL (DuckDB) for the tests.
+def _ledger_sql(body: str) -> str:
+    from folio.operators.ledger import LEDGER_CTE
+
+    return LEDGER_CTE + body
+
+
+TRIAL_BALANCE_SQL = _ledger_sql("""
+SELECT company_id, account_id, date_trunc('month', date)::DATE AS month, sum(debit) AS debit, sum(credit) AS credit,
+       sum(debit) - sum(credit) AS movement, count(*) AS lines
+FROM ledger WHERE cls BETWEEN 1 AND 7 AND company_id IS NOT NULL
+GROUP BY ALL
+""")
+
+PARTNER_PROFIT_SQL = _ledger_sql("""
+, r AS (
+  SELECT partner_id, date_trunc('month', date)::DATE AS month,
+         coalesce(sum(CASE WHEN account_code LIKE '41%' THEN credit - debit END), 0) AS revenue,
+         coalesce(sum(CASE WHEN account_code LIKE '61%' THEN debit - credit END), 0) AS cost,
+         coalesce(sum(CASE WHEN account_code LIKE '51%' OR account_code LIKE '52%' THEN debit - credit END), 0) AS expense,
+         coalesce(sum(CASE WHEN account_code LIKE '42%' THEN credit - debit END), 0) AS other_income,
+         coalesce(sum(CASE WHEN account_code LIKE '53%' THEN debit - credit END), 0) AS other_expense
+  FROM ledger WHERE cls BETWEEN 4 AND 6 AND partner_id IS NOT NULL GROUP BY ALL)
+SELECT *, revenue - cost - expense + other_income - other_expense AS profit FROM r
+""")
+
+PNL_MONTHLY_SQL = _ledger_sql("""
+, tb AS (
+  SELECT company_id, account_id, date_trunc('month', date)::DATE AS month, sum(debit) - sum(credit) AS movement
+  FROM ledger WHERE cls BETWEEN 1 AND 7 AND company_id IS NOT NULL GROUP BY ALL)
+SELECT tb.company_id, tb.month, substr(a.code, 1, 4) AS group4,
+       sum(CASE WHEN a.code LIKE '4%' THEN -movement ELSE movement END) AS amount,
+       bool_or(coalesce(a.account_type = 'expense_depreciation', false)) AS is_depreciation
+FROM tb JOIN ledger_accounts a ON a.id = tb.account_id
+WHERE TRY_CAST(substr(a.code, 1, 1) AS INTEGER) BETWEEN 4 AND 7
+GROUP BY ALL
+""")
+
+BALANCE_MONTHLY_SQL = _ledger_sql("""
+, tb AS (
+  SELECT company_id, account_id, date_trunc('month', date)::DATE AS month, sum(debit) - sum(credit) AS movement
+  FROM ledger WHERE cls BETWEEN 1 AND 7 AND company_id IS NOT NULL GROUP BY ALL),
+months AS (SELECT DISTINCT month FROM tb),
+pairs AS (
+  SELECT DISTINCT tb.company_id, tb.account_id, TRY_CAST(substr(a.code, 1, 1) AS INTEGER) AS cls
+  FROM tb JOIN ledger_accounts a ON a.id = tb.account_id WHERE TRY_CAST(substr(a.code, 1, 1) AS INTEGER) BETWEEN 1 AND 3),
+grid AS (
+  SELECT p.company_id, p.account_id, mo.month, p.cls,
+         coalesce(tb.movement, 0) * CASE WHEN p.cls IN (2, 3) THEN -1 ELSE 1 END AS movement
+  FROM pairs p CROSS JOIN months mo
+  LEFT JOIN tb ON tb.company_id = p.company_id AND tb.account_id = p.account_id AND tb.month = mo.month)
+SELECT company_id, account_id, month, movement,
+       sum(movement) OVER (PARTITION BY company_id, account_id ORDER BY month) AS balance
+FROM grid
+""")
