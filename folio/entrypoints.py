@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from folio.operators import (
-    coverage, dimensions, ledger as ledger_ops, marketing, marts, quality, receivables, retail, sales, statements,
+    classification, coverage, dimensions, ledger as ledger_ops, marketing, marts, quality, receivables, retail, sales, statements,
 )
 from folio.plans import jobs
 from folio.plans.storage import new_location
@@ -492,3 +492,82 @@ def ledger_health(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_contacts(spark: SparkSession, root: str) -> DataFrame:
     return quality.clean_contacts(_w(spark, root).partners)
+
+
+# Classification -------------------------------------------------------------
+def account_reporting_tags(spark: SparkSession, root: str) -> DataFrame:
+    return classification.account_reporting_tags(_w(spark, root).ledger_accounts)
+
+
+def classify_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return classification.classify_accounts(_w(spark, root).ledger_accounts, classification.report_rules(spark))
+
+
+def _sales_lines(w: Warehouse) -> DataFrame:
+    return w.ledger_roles.filter(F.col("is_sale") & (F.col("account_class") == 4))
+
+
+def customer_category(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return classification.customer_category(_sales_lines(w), w.partners, w.analytic_accounts)
+
+
+def export_ledger(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    lines = _sales_lines(w)
+    categorized = classification.customer_category(lines, w.partners, w.analytic_accounts)
+    return classification.export_ledger(categorized, lines.withColumnRenamed("country", "country_role"), w.analytic_accounts)
+
+
+def assign_territory(spark: SparkSession, root: str) -> DataFrame:
+    return classification.assign_territory(_w(spark, root).partners)
+
+
+# Collectors by customer type, key accounts by customer, everyone else the default.
+COLLECTOR_RULES = (
+    ("Grandes superficies", None, "key_accounts_desk"),
+    ("Distribuidor", None, "channel_desk"),
+    ("Mayorista", None, "channel_desk"),
+    ("Exportacion", None, "export_desk"),
+    (None, 1, "key_accounts_desk"),
+    (None, 2, "key_accounts_desk"),
+)
+
+
+def assign_collectors(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    rules = spark.createDataFrame(list(COLLECTOR_RULES), "partner_type string, partner_id bigint, collector string")
+    items = receivables.open_receivables(w.ledger, w.partners).join(w.partner_dim.select("partner_id", "partner_type"), "partner_id", "left")
+    return receivables.assign_collectors(items, rules, "general_desk").select("line_id", "move_id", "partner_id", "partner_type", "residual", "collector")
+
+
+def budget_collections(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return classification.budget_collections(w.budget_text, w.partners, advance_share=0.3)
+
+
+def roll_forward_balances(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return classification.roll_forward_balances(_trial(w), w.ledger_accounts, classification.account_reporting_tags(w.ledger_accounts))
+
+
+def impute_cost_centres(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return classification.impute_cost_centres(w.move_lines, w.moves, w.analytic_accounts)
+
+
+def key_account_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return classification.key_account_scorecard(
+        w.sales_fact, w.budget_text, w.partners, w.products, w.kits, list(range(1, 9)), AS_OF_COVERAGE, w.settings.commercial_prefixes
+    )
+
+
+def fill_invoice_headers(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return classification.fill_invoice_headers(w.ledger, w.moves)
+
+
+def backfill_line_columns(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return classification.backfill_line_columns(w.ledger_roles, w.taxes, w.partner_dim)

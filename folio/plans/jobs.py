@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from folio.operators import documents, ledger as ledger_ops, marts, retail
+from folio.operators import ledger as ledger_ops, marts, retail
 from folio.operators.marketing import ad_spend_daily, parse_spend
 from folio.plans.storage import new_location
 from folio.plans.warehouse import Warehouse
@@ -43,9 +43,9 @@ def upsert(target: DataFrame | None, changes: DataFrame, keys: list[str], order:
 def ledger_batch_load(spark: SparkSession, root: str, previous: DataFrame | None = None,
                       calendar: tuple[dt.date, dt.date] = (dt.date(2023, 1, 1), dt.date(2025, 12, 31))) -> DataFrame:
     """Load posted ledger lines, record the change marks and the dimension members to add."""
-    w = Warehouse(spark, root)
+    w = Warehouse.open(spark, root)
     fresh = ledger_ops.ledger_fact(w.ledger)
-    table = upsert(previous, fresh, ["line_id"])
+    table = upsert(previous, fresh, ["line_id"]) if previous is not None else fresh
     if previous is not None:
         # Lines whose entry is no longer posted leave the table.
         table = table.join(fresh.select("line_id"), "line_id", "left_semi")
@@ -64,7 +64,7 @@ def ledger_range_rebuild(spark: SparkSession, root: str, start: dt.date, end: dt
     Writing the whole table to a new folder leaves no stale or empty month
     partitions behind, which an in-place partition overwrite would.
     """
-    fresh = ledger_ops.ledger_fact(Warehouse(spark, root).ledger)
+    fresh = ledger_ops.ledger_fact(Warehouse.open(spark, root).ledger)
     current = fresh if current is None else current
     rebuilt = ledger_ops.rebuild_range(current, fresh, start, end)
     return write_table(rebuilt.withColumn("month", F.trunc("date", "month")), "ledger_rebuilt", ["month"]).drop("month").select(*ledger_ops.LEDGER_COLUMNS)
@@ -114,14 +114,15 @@ def budget_load(spark: SparkSession, root: str, previous_columns: list[str] | No
 
 
 def ledger_close(spark: SparkSession, root: str) -> DataFrame:
-    """Run the close over all history and write bridges and the closed ledger as new tables."""
-    w = Warehouse(spark, root)
-    c = documents.run_close(w.ledger, w.posted, w.latest_moves, w.reconciliations)
-    credit = write_table(c.credit_bridge, "credit_note_bridge")
-    debit = write_table(documents.debit_note_bridge(w.posted, w.latest_moves, credit), "debit_note_bridge")
-    void = write_table(documents.mirror_reversals(credit, c.fingerprints, c.flags), "void_moves")
-    closed = documents.close_ledger(w.ledger, void, credit, debit)
-    out = write_table(closed.select("line_id", "move_id", "is_void", "sale_date", F.trunc("date", "month").alias("month")), "closed_ledger", ["month"])
+    """Run the close over all history and write bridges and the closed ledger as new tables.
+
+    An empty bridge is written as an empty table, replacing the previous one.
+    """
+    c = Warehouse.open(spark, root).close
+    write_table(c.credit_bridge, "credit_note_bridge")
+    write_table(c.debit_bridge, "debit_note_bridge")
+    write_table(c.void_moves, "void_moves")
+    out = write_table(c.closed.select("line_id", "move_id", "is_void", "sale_date", F.trunc("date", "month").alias("month")), "closed_ledger", ["month"])
     return out.select("line_id", "move_id", "is_void", "sale_date")
 
 

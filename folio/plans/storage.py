@@ -47,10 +47,15 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: writes the rows to the checkpoint folder and cuts the lineage.
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write the rows as Parquet under the checkpoint folder and read them back.
 
-    Survives executor loss (unlike a local checkpoint) and keeps later plans short.
+    Cuts the lineage like a reliable checkpoint and survives executor loss
+    (unlike a local checkpoint), but computes the rows once (an eager
+    checkpoint of an unpersisted frame computes them twice) and leaves
+    columnar files, so later reads prune columns and push filters down.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/folio-steps/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

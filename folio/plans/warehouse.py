@@ -1,9 +1,9 @@
 """The warehouse as a lazy bundle of DataFrames over one folder of landing tables.
 
-Nothing here runs a job: each property builds a logical plan once and
-hands the same DataFrame to every consumer, so Catalyst sees one plan and
-reuses identical exchanges within a query. Jobs in ``folio.plans.jobs``
-materialize the expensive steps (closed ledger, exploded sales) as tables.
+Each property builds a logical plan once and hands the same DataFrame to
+every consumer. A materializing warehouse (``Warehouse.open``) checkpoints
+the steps many queries read (ledger, bridges, closed ledger, net sales,
+exploded sales) on first use; jobs in ``folio.plans.jobs`` write tables.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ class Warehouse:
             _OPEN[key] = cls(spark, root, materialized=True)
         return _OPEN[key]
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self.materialized else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.materialized else df
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -66,7 +66,7 @@ class Warehouse:
     # ledger -------------------------------------------------------------
     @cached_property
     def latest_moves(self) -> DataFrame:
-        return self._keep(ledger_ops.latest_moves(self.moves, self.settings))
+        return self._keep(ledger_ops.latest_moves(self.moves, self.settings), "latest_moves")
 
     @cached_property
     def posted(self) -> DataFrame:
@@ -74,7 +74,7 @@ class Warehouse:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._keep(ledger_ops.ledger_lines(self.move_lines, self.moves, self.ledger_accounts, self.settings))
+        return self._keep(ledger_ops.ledger_lines(self.move_lines, self.moves, self.ledger_accounts, self.settings), "ledger")
 
     @cached_property
     def ledger_roles(self) -> DataFrame:
@@ -92,28 +92,28 @@ class Warehouse:
         c = documents.run_close(self.ledger, self.posted, self.latest_moves, self.reconciliations)
         if not self.materialized:
             return c
-        cb = materialize(c.credit_bridge)
-        db = materialize(documents.debit_note_bridge(self.posted, self.latest_moves, cb))
-        flags = materialize(c.flags)
-        prints = materialize(c.fingerprints)
-        void = materialize(documents.mirror_reversals(cb, prints, flags))
-        closed = materialize(documents.close_ledger(self.ledger, void, cb, db))
-        return documents.Close(materialize(c.doc_revenue), materialize(c.cancelled), flags, cb, db, prints, void, closed)
+        # Only what later steps read again is checkpointed; the small
+        # document-level steps are re-derived from the checkpointed ledger.
+        cb = materialize(c.credit_bridge, "credit_note_bridge")
+        db = materialize(documents.debit_note_bridge(self.posted, self.latest_moves, cb), "debit_note_bridge")
+        void = materialize(documents.mirror_reversals(cb, c.fingerprints, c.flags), "void_moves")
+        closed = materialize(documents.close_ledger(self.ledger, void, cb, db), "closed_ledger")
+        return documents.Close(c.doc_revenue, c.cancelled, c.flags, cb, db, c.fingerprints, void, closed)
 
     # sales --------------------------------------------------------------
     @cached_property
     def kits(self) -> DataFrame:
-        return self._keep(dimensions.kit_components(self.bom_lines, self.products))
+        return dimensions.kit_components(self.bom_lines, self.products)
 
     @cached_property
     def taxes(self) -> DataFrame:
-        return self._keep(sales_ops.entry_taxes(self.ledger, self.settings))
+        return self._keep(sales_ops.entry_taxes(self.ledger, self.settings), "entry_taxes")
 
     @cached_property
     def net_sales_full(self) -> DataFrame:
         """Net sales with header fields the marts need."""
         c = self.close
-        return self._keep(sales_ops.net_sales(c.closed, self.products, c.credit_bridge, c.debit_bridge, self.taxes, self.settings))
+        return self._keep(sales_ops.net_sales(c.closed, self.products, c.credit_bridge, c.debit_bridge, self.taxes, self.settings), "net_sales")
 
     @cached_property
     def net_sales(self) -> DataFrame:
@@ -121,7 +121,7 @@ class Warehouse:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return self._keep(sales_ops.component_prices(self.net_sales, self.kits))
+        return sales_ops.component_prices(self.net_sales, self.kits)
 
     @cached_property
     def exploded(self) -> DataFrame:
@@ -131,7 +131,7 @@ class Warehouse:
     def sales_fact(self) -> DataFrame:
         """Exploded sales with the sale's customer type and the partner's country."""
         country = self.partners.select(F.col("id").alias("partner_id"), "country")
-        return self._keep(self.exploded.join(country, "partner_id", "left"))
+        return self._keep(self.exploded.join(country, "partner_id", "left"), "sales_fact")
 
     @cached_property
     def partner_dim(self) -> DataFrame:
