@@ -146,6 +146,32 @@ def _reference_candidates(notes: DataFrame) -> DataFrame:
     )
 
 
+def _substrings_of_lengths(notes: DataFrame, numbers: DataFrame) -> DataFrame:
+    """(note, partner, substring) for every substring of the reference whose length some number has.
+
+    Numbers of any shape are found by an equi-join on (partner, text), never
+    by pairing a note with each of its partner's invoices: the candidates per
+    note are the reference length times the number of distinct number
+    lengths, a one-row aggregate bounded by the longest document number.
+    """
+    lengths = numbers.agg(F.collect_set(F.length("number")).alias("_lens"))
+    return (
+        notes.crossJoin(F.broadcast(lengths))
+        .select("note_id", "partner_id", "ref", F.explode("_lens").alias("_len"))
+        .filter(F.col("_len") <= F.length("ref"))
+        .select(
+            "note_id", "partner_id",
+            F.explode(
+                F.transform(
+                    F.sequence(F.lit(1), F.length("ref") - F.col("_len") + 1),
+                    lambda i: F.substring(F.col("ref"), i, F.col("_len")),
+                )
+            ).alias("number"),
+        )
+        .distinct()
+    )
+
+
 def credit_note_bridge(posted: DataFrame, ledger: DataFrame, reconciliations: DataFrame) -> DataFrame:
     """Link each credit note to the invoices it returns; shares per note sum to 1.
 
@@ -171,8 +197,8 @@ def credit_note_bridge(posted: DataFrame, ledger: DataFrame, reconciliations: Da
         .join(regular, ["partner_id", "number"])
         .select("note_id", "invoice_id", "sale_date")
         .unionByName(
-            with_ref.join(irregular, "partner_id")
-            .filter(F.instr(F.col("ref"), F.col("number")) > 0)
+            _substrings_of_lengths(with_ref, irregular)
+            .join(irregular, ["partner_id", "number"])
             .select("note_id", "invoice_id", "sale_date")
         )
         .distinct()
