@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from folio.operators import (
-    classification, coverage, dimensions, ledger as ledger_ops, marketing, marts, quality, receivables, retail, sales, statements,
+    classification, coverage, dimensions, ledger as ledger_ops, marketing, marts, quality, receivables, reconcile, retail, sales,
+    statements,
 )
 from folio.plans import jobs
 from folio.plans.storage import new_location
@@ -480,6 +481,19 @@ def sale_date_shift(spark: SparkSession, root: str) -> DataFrame:
     return quality.sale_date_shift(w.net_sales, w.net_sales_full)
 
 
+def reconcile_sales(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    gross, notes = reconcile.older_sales_export(w.ledger, w.products, w.settings)
+    return reconcile.reconcile_sales(w.net_sales_full, gross, notes, reconcile.void_revenue(w.close.closed, w.products, w.settings))
+
+
+def reconcile_returns(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    ledger_side = reconcile.ledger_returns(w.net_sales, w.latest_moves, w.products)
+    outside = reconcile.older_returns_export(w.ledger, w.products, w.settings)
+    return reconcile.reconcile_returns(ledger_side, outside, reconcile.invoice_states(w.close.closed))
+
+
 def analytic_anomalies(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     return quality.analytic_anomalies(w.ledger_roles, w.analytic_accounts)
