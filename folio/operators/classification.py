@@ -338,3 +338,70 @@ def backfill_line_columns(ledger_roles: DataFrame, taxes: DataFrame, partner_dim
             F.col("currency").isNull().alias("currency_filled"), "partner_type",
         )
     )
+
+
+# An account-codes formula: included prefixes, each optionally followed by
+# excluded prefixes in escaped brackets, e.g. "51\(5160,5165) + 5305".
+FORMULA_TOKEN = r"(\d+)(?:\\\(([\d,]+)\))?"
+
+
+def report_tree_rules(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Flatten report trees into prefix rules with exclusions, leaf, parent and root.
+
+    ``lines``: report_id, line_id, parent_id, name, formula (NULL on lines
+    without account codes). ``candidates``: statement, rank, report_id; per
+    statement the lowest-ranked report that has any formula is used. Each
+    formula line gives one rule per included prefix; its exclusions are all
+    prefixes bracketed anywhere in the formula. Leaf is the line's name,
+    parent its parent's name (the leaf itself when it has none), root the
+    top ancestor's name. Ancestors are found with a recursive query over the
+    line table, whose size is that of the report layout, not of the ledger.
+    """
+    ruled = lines.filter(F.col("formula").isNotNull() & (F.trim("formula") != ""))
+    chosen = (
+        candidates.join(ruled.select("report_id").distinct(), "report_id", "left_semi")
+        .groupBy("statement")
+        .agg(F.min_by("report_id", "rank").alias("report_id"))
+    )
+    used = lines.join(chosen, "report_id", "left_semi").select("report_id", "line_id", "parent_id", "name")
+    spark = lines.sparkSession
+    chains = spark.sql(
+        """
+        WITH RECURSIVE up(report_id, line_id, anc_id, anc_name, depth) AS (
+          SELECT report_id, line_id, line_id, name, 0 FROM {used}
+          UNION ALL
+          SELECT up.report_id, up.line_id, p.line_id, p.name, up.depth + 1
+          FROM up JOIN {used} c ON c.report_id = up.report_id AND c.line_id = up.anc_id
+          JOIN {used} p ON p.report_id = c.report_id AND p.line_id = c.parent_id
+        )
+        SELECT report_id, line_id,
+               max_by(anc_name, depth) AS root,
+               max(CASE WHEN depth = 1 THEN anc_name END) AS parent
+        FROM up GROUP BY report_id, line_id
+        """,
+        used=used,
+    )
+    parsed = (
+        ruled.join(chosen, "report_id", "inner")
+        .select(
+            "statement", "report_id", "line_id", F.col("name").alias("leaf"),
+            F.regexp_extract_all("formula", F.lit(FORMULA_TOKEN), 1).alias("_inc"),
+            F.regexp_extract_all("formula", F.lit(FORMULA_TOKEN), 2).alias("_exc"),
+        )
+        .withColumn(
+            "exclusions",
+            F.array_sort(F.array_distinct(F.filter(F.flatten(F.transform("_exc", lambda e: F.split(e, ","))), lambda x: x != ""))),
+        )
+    )
+    return (
+        parsed.join(chains, ["report_id", "line_id"])
+        .select(
+            "statement", "report_id", "line_id", F.explode(F.array_distinct("_inc")).alias("prefix"), "exclusions", "leaf",
+            F.coalesce("parent", "leaf").alias("parent"), "root",
+        )
+    )
+
+
+def rules_from_tree(flat: DataFrame) -> DataFrame:
+    """Flattened report rules in the shape ``classify_accounts`` reads: section = root, concept = parent, detail = leaf."""
+    return flat.select("prefix", "exclusions", F.col("root").alias("section"), F.col("parent").alias("concept"), F.col("leaf").alias("detail"))
