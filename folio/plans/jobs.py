@@ -19,10 +19,18 @@ from folio.plans.storage import new_location
 from folio.plans.warehouse import Warehouse
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the rows read back."""
+def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None, spread_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return the rows read back.
+
+    A partitioned table is first range-partitioned on the partition columns
+    plus ``spread_by`` (a unique key), so each task writes a contiguous run
+    of months instead of a file into every month folder, and a large month
+    is still split over several tasks.
+    """
     spark = df.sparkSession
     path = new_location(spark, name)
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(spread_by or []))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,7 +63,7 @@ def ledger_batch_load(spark: SparkSession, root: str, previous: DataFrame | None
     )
     write_table(marks, "marks")
     write_table(ledger_ops.heal_dimensions(w.ledger, w.partners, w.products, w.ledger_accounts, *calendar), "dimension_members_to_add")
-    return write_table(table.withColumn("month", F.trunc("date", "month")), "ledger", ["month"]).drop("month").select(*ledger_ops.LEDGER_COLUMNS)
+    return write_table(table.withColumn("month", F.trunc("date", "month")), "ledger", ["month"], ["line_id"]).drop("month").select(*ledger_ops.LEDGER_COLUMNS)
 
 
 def ledger_range_rebuild(spark: SparkSession, root: str, start: dt.date, end: dt.date, current: DataFrame | None = None) -> DataFrame:
@@ -67,7 +75,7 @@ def ledger_range_rebuild(spark: SparkSession, root: str, start: dt.date, end: dt
     fresh = ledger_ops.ledger_fact(Warehouse.open(spark, root).ledger)
     current = fresh if current is None else current
     rebuilt = ledger_ops.rebuild_range(current, fresh, start, end)
-    return write_table(rebuilt.withColumn("month", F.trunc("date", "month")), "ledger_rebuilt", ["month"]).drop("month").select(*ledger_ops.LEDGER_COLUMNS)
+    return write_table(rebuilt.withColumn("month", F.trunc("date", "month")), "ledger_rebuilt", ["month"], ["line_id"]).drop("month").select(*ledger_ops.LEDGER_COLUMNS)
 
 
 def quarantine_load(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +130,7 @@ def ledger_close(spark: SparkSession, root: str) -> DataFrame:
     write_table(c.credit_bridge, "credit_note_bridge")
     write_table(c.debit_bridge, "debit_note_bridge")
     write_table(c.void_moves, "void_moves")
-    out = write_table(c.closed.select("line_id", "move_id", "is_void", "sale_date", F.trunc("date", "month").alias("month")), "closed_ledger", ["month"])
+    out = write_table(c.closed.select("line_id", "move_id", "is_void", "sale_date", F.trunc("date", "month").alias("month")), "closed_ledger", ["month"], ["line_id"])
     return out.select("line_id", "move_id", "is_void", "sale_date")
 
 
@@ -137,7 +145,7 @@ def sales_fact_build(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.open(spark, root)
     write_table(w.close.credit_bridge, "credit_note_bridge")
     write_table(w.close.debit_bridge, "debit_note_bridge")
-    fact = write_table(w.sales_fact.select(*SALES_FACT_COLUMNS).withColumn("sale_month", F.trunc("sale_date", "month")), "sales_fact", ["sale_month"])
+    fact = write_table(w.sales_fact.select(*SALES_FACT_COLUMNS).withColumn("sale_month", F.trunc("sale_date", "month")), "sales_fact", ["sale_month"], ["line_id", "linked_invoice_id", "component_id"])
     fact = fact.select(*SALES_FACT_COLUMNS)
     headed = marts.with_headers(fact, w.latest_moves)
     write_table(marts.sales_daily(headed), "sales_daily")

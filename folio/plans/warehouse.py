@@ -89,16 +89,20 @@ class Warehouse:
     # close --------------------------------------------------------------
     @cached_property
     def close(self) -> documents.Close:
-        c = documents.run_close(self.ledger, self.posted, self.latest_moves, self.reconciliations)
         if not self.materialized:
-            return c
-        # Only what later steps read again is checkpointed; the small
-        # document-level steps are re-derived from the checkpointed ledger.
-        cb = materialize(c.credit_bridge, "credit_note_bridge")
+            return documents.run_close(self.ledger, self.posted, self.latest_moves, self.reconciliations)
+        # What later steps read again is checkpointed. Document revenue is one
+        # row per sales entry; cancelled notes, reversal flags, fingerprints
+        # and the audits all start from it instead of re-aggregating the ledger.
+        doc_rev = materialize(documents.document_revenue(self.ledger), "document_revenue")
+        cancelled = documents.cancelled_credit_notes(doc_rev)
+        flags = documents.reversal_flags(doc_rev, cancelled)
+        prints = documents.document_fingerprints(self.ledger, doc_rev)
+        cb = materialize(documents.credit_note_bridge(self.posted, self.ledger, self.reconciliations), "credit_note_bridge")
         db = materialize(documents.debit_note_bridge(self.posted, self.latest_moves, cb), "debit_note_bridge")
-        void = materialize(documents.mirror_reversals(cb, c.fingerprints, c.flags), "void_moves")
+        void = materialize(documents.mirror_reversals(cb, prints, flags), "void_moves")
         closed = materialize(documents.close_ledger(self.ledger, void, cb, db), "closed_ledger")
-        return documents.Close(c.doc_revenue, c.cancelled, c.flags, cb, db, c.fingerprints, void, closed)
+        return documents.Close(doc_rev, cancelled, flags, cb, db, prints, void, closed)
 
     # sales --------------------------------------------------------------
     @cached_property
