@@ -170,8 +170,10 @@ def top_customers(net_sales: DataFrame, company_id: int, year: int, month: int,
         .groupBy("partner_id")
         .agg(F.sum("net").cast("decimal(18,4)").alias("net"))
     )
-    w = Window.orderBy(F.col("net").desc(), "partner_id")
-    return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select("rank", "partner_id", "net")
+    order = [F.col("net").desc(), F.col("partner_id")]
+    # Top-k: each task keeps its best n before the n-row merge; rank is taken over those n rows.
+    top = per.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("rank", "partner_id", "net")
 
 
 def sales_by_category(sales: DataFrame, company_id: int, year: int, month: int) -> DataFrame:
