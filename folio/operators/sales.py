@@ -321,3 +321,48 @@ REVENUE_LINES_SQL = _sales_sql("""
 SELECT line_id, move_id, move_type, product_id, partner_id, date, net AS revenue FROM closed
 WHERE cls = 4 AND move_type IN ('out_invoice', 'out_refund') AND NOT is_void
 """)
+
+KITS_CTE = """
+, ph AS (SELECT * FROM bom_lines WHERE bom_type = 'phantom'),
+cover AS (
+  SELECT kit_product_id AS kit_id, * FROM ph WHERE kit_product_id IS NOT NULL
+  UNION ALL
+  SELECT p.id AS kit_id, ph.* FROM ph JOIN products p ON p.template_id = ph.template_id WHERE ph.kit_product_id IS NULL),
+chosen AS (SELECT kit_id, max(bom_id) AS bom_id FROM cover GROUP BY kit_id),
+kits AS (
+  SELECT c.kit_id, c.component_id,
+         round(sum(c.quantity / CASE WHEN coalesce(c.batch_quantity, 0) = 0 THEN 1 ELSE c.batch_quantity END), 6) AS quantity
+  FROM cover c JOIN chosen USING (kit_id, bom_id) GROUP BY ALL),
+prices AS (
+  SELECT product_id, round(sum(net)::DOUBLE / sum(quantity)::DOUBLE, 6) AS price FROM net_sales
+  WHERE quantity > 0 AND product_id NOT IN (SELECT kit_id FROM kits) GROUP BY product_id),
+weights AS (
+  SELECT k.kit_id, k.component_id, k.quantity AS bq, coalesce(p.price, 1.0) * k.quantity AS w
+  FROM kits k LEFT JOIN prices p ON p.product_id = k.component_id),
+exploded AS (
+  SELECT s.line_id, s.linked_invoice_id, s.move_id, s.move_type, s.partner_id, s.product_id, s.company_id, s.date, s.invoice_date,
+         s.sale_date, s.quantity, s.net, s.net_with_vat, s.receivable, s.product_id AS component_id
+  FROM net_sales s WHERE s.product_id NOT IN (SELECT kit_id FROM kits)
+  UNION ALL
+  SELECT s.line_id, s.linked_invoice_id, s.move_id, s.move_type, s.partner_id, s.product_id, s.company_id, s.date, s.invoice_date,
+         s.sale_date, round(s.quantity * w.bq, 4),
+         round(s.net * w.w / sum(w.w) OVER (PARTITION BY s.line_id, s.linked_invoice_id), 4),
+         round(s.net_with_vat * w.w / sum(w.w) OVER (PARTITION BY s.line_id, s.linked_invoice_id), 4),
+         round(s.receivable * w.w / sum(w.w) OVER (PARTITION BY s.line_id, s.linked_invoice_id), 4),
+         w.component_id
+  FROM net_sales s JOIN weights w ON w.kit_id = s.product_id)
+"""
+
+COMPONENT_PRICES_SQL = _sales_sql(KITS_CTE + "SELECT product_id, price FROM prices")
+EXPLODE_KITS_SQL = _sales_sql(KITS_CTE + "SELECT * FROM exploded")
+NET_BY_REFERENCE_SQL = _sales_sql("""
+, inv AS (
+  SELECT number, product_id, sum(quantity) AS q, sum(net) AS n FROM ledger
+  WHERE cls = 4 AND doc_kind = 'invoice' GROUP BY ALL),
+nts AS (
+  SELECT trim(substr(move_ref, strpos(move_ref, ':') + 1)) AS number, product_id, sum(quantity) AS q, sum(net) AS n FROM ledger
+  WHERE cls = 4 AND doc_kind = 'credit_note' AND strpos(move_ref, ':') > 0 GROUP BY ALL)
+SELECT i.number, i.product_id, i.q - coalesce(n.q, 0) AS quantity, i.n + coalesce(n.n, 0) AS net, n.number IS NOT NULL AS affected
+FROM inv i LEFT JOIN nts n ON n.number = i.number AND n.product_id = i.product_id
+WHERE i.q - coalesce(n.q, 0) > 0
+""")
