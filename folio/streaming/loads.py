@@ -30,11 +30,8 @@ def ledger_stream_load(spark: SparkSession, root: str, state_root: str) -> DataF
     Restarting with the same ``state_root`` resumes from the checkpoint and
     never double counts: the state keeps one row per line id, the newest.
     """
-    state = VersionedState(spark, f"{state_root}/lines")
-    run_upsert_stream(
-        _file_stream(spark, root, "move_lines", MOVE_LINES), state, ["id"], "write_date",
-        lambda b: b, f"{state_root}/_checkpoint_lines",
-    )
+    state = VersionedState(spark, f"{state_root}/lines", ["id"], "write_date")
+    run_upsert_stream(_file_stream(spark, root, "move_lines", MOVE_LINES), state, lambda b: b, f"{state_root}/_checkpoint_lines")
     lines = state.current()
     if lines is None:
         lines = spark.createDataFrame([], MOVE_LINES)
@@ -52,9 +49,9 @@ def accepted_restatements(rows: DataFrame, days: int = 7) -> DataFrame:
 
 
 def ad_spend_restate_stream(spark: SparkSession, root: str, state_root: str, days: int = 7) -> DataFrame:
-    state = VersionedState(spark, f"{state_root}/spend")
+    state = VersionedState(spark, f"{state_root}/spend", ["date", "country", "platform", "account"], "loaded_at")
     run_upsert_stream(
-        _file_stream(spark, root, "ad_spend_text", AD_SPEND_TEXT), state, ["date", "country", "platform", "account"], "loaded_at",
+        _file_stream(spark, root, "ad_spend_text", AD_SPEND_TEXT), state,
         lambda b: accepted_restatements(b, days), f"{state_root}/_checkpoint_spend",
     )
     current = state.current()
