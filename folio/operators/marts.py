@@ -249,3 +249,20 @@ SELECT date_trunc('month', TRY_STRPTIME(trim(date), '%Y-%m-%d'))::DATE AS month,
 FROM budget_text WHERE TRY_STRPTIME(trim(date), '%Y-%m-%d') IS NOT NULL
 GROUP BY ALL
 """
+
+
+def _sales_daily_sql() -> str:
+    from folio.operators.sales import KITS_CTE, _sales_sql
+
+    return _sales_sql(KITS_CTE + """
+, sf AS (
+  SELECT e.*, h.partner_type, h.seller_id, h.team, p.country
+  FROM exploded e LEFT JOIN m h ON h.id = e.move_id LEFT JOIN partners p ON p.id = e.partner_id)
+SELECT sale_date, invoice_date, coalesce(company_id, -1) AS company_id, coalesce(partner_id, -1) AS partner_id,
+       coalesce(seller_id, -1) AS seller_id, partner_type, country, team,
+       sum(net) AS value, sum(quantity) AS units, count(DISTINCT move_id) AS documents
+FROM sf GROUP BY ALL
+""")
+
+
+SALES_DAILY_SQL = _sales_daily_sql()
