@@ -266,3 +266,20 @@ FROM sf GROUP BY ALL
 
 
 SALES_DAILY_SQL = _sales_daily_sql()
+
+
+def _sales_monthly_sql() -> str:
+    from folio.operators.sales import KITS_CTE, _sales_sql
+
+    return _sales_sql(KITS_CTE + """
+, sf AS (
+  SELECT e.*, h.partner_type, p.country
+  FROM exploded e LEFT JOIN m h ON h.id = e.move_id LEFT JOIN partners p ON p.id = e.partner_id)
+SELECT date_trunc('month', sale_date)::DATE AS sale_month, date_trunc('month', invoice_date)::DATE AS invoice_month,
+       coalesce(company_id, -1) AS company_id, partner_type, country, coalesce(component_id, -1) AS component_id,
+       sum(net) AS value, sum(quantity) AS units, count(DISTINCT move_id) AS documents
+FROM sf GROUP BY ALL
+""")
+
+
+SALES_MONTHLY_SQL = _sales_monthly_sql()
