@@ -58,9 +58,9 @@ def near_duplicates(
     if not 75 <= similarity <= 100:
         raise ValueError("similarity must be from 75 to 100 percent")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    described = materialize(rows.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary"), "shingles")
+    described = materialize(rows.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary, outline binary"), "shingles")
     # Documents with equal sets are linked; the one with the smallest id stands for them.
-    filled = described.where("doc_id is not null and digest is not null")
+    filled = described.where("doc_id is not null and digest is not null").drop("outline")
     sets = materialize(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "sets")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     index = materialize(_index(rows, sets, words, similarity, _token_maps(rows, words, total)), "index")
@@ -75,7 +75,7 @@ def near_duplicates(
         .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
         .distinct()
     )
-    tried = materialize(near_hub, "pairs")
+    tried = materialize(_plausible(described, near_hub, similarity), "pairs")
     links = materialize(_linked(rows, tried, words, similarity), "links")
     # Then only sets under one entry that are still in different components can add anything.
     labels = connected_components(links)
@@ -93,7 +93,8 @@ def near_duplicates(
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    links = links.union(_linked(rows, materialize(others, "pairs"), words, similarity))
+    others = materialize(_plausible(described, others, similarity), "pairs")
+    links = materialize(links.union(_linked(rows, others, words, similarity)), "links")
     # Rows that repeat an id with different texts tie their sets together.
     same_id = filled.join(sets, "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     repeated = same_id.where("a <> b").groupBy("a").agg(F.min("b").alias("b"), F.max("b").alias("c")).where("b < c or a < b")
@@ -113,13 +114,14 @@ def _may_reach(similarity: int, n: str, rest: str, other_n: str, other_rest: str
 def _describe(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            sizes, digests = [], []
+            sizes, digests, outlines = [], [], []
             for tokens in shingle_sets(text_bytes(batch["text"]), words):
                 sizes.append(len(tokens))
                 digests.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["doc_id", "n_shingles", "digest"]
-            )
+                uses = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256)
+                outlines.append(uses.astype(np.uint8).tobytes() if len(tokens) and uses.max() < 256 else None)
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(outlines, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_shingles", "digest", "outline"])
 
     return describe
 
@@ -215,6 +217,29 @@ def _index(rows: DataFrame, sets: DataFrame, words: int, similarity: int, maps)
     )
 
 
+def _plausible(described: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
+    """Leaves out pairs that can't be similar by their outlines: how many tokens of a set begin with each byte.
+
+    The smaller of two counts bounds what the sets share there. Very large sets have no outline and stay.
+    """
+
+    @pandas_udf("boolean")
+    def possible(left: pd.Series, right: pd.Series) -> pd.Series:
+        found = []
+        for a, b in zip(left, right, strict=True):
+            if a is None or b is None:
+                found.append(True)
+                continue
+            x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+            found.append(int(np.minimum(x, y).sum()) * (100 + similarity) >= similarity * (int(x.sum()) + int(y.sum())))
+        return pd.Series(found, dtype=bool)
+
+    outlines = described.where("digest is not null")
+    left = outlines.select(F.col("doc_id").alias("a"), F.col("outline").alias("x"))
+    right = outlines.select(F.col("doc_id").alias("b"), F.col("outline").alias("y"))
+    return pairs.join(left, "a").join(right, "b").where(possible("x", "y")).select("a", "b").distinct()
+
+
 def _linked(rows: DataFrame, pairs: DataFrame, words: int, similarity: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared token by token."""
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
