@@ -11,6 +11,7 @@ ids of both sides are those of the whole text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.columns import id_of, text_of
-from folio.llm.encoder import WordEncoder, shared_definition
+from folio.llm.encoder import shared_definition, word_encoder
 from folio.llm.words import PLAIN_WORDS, in_parts, mix, text_bytes
 
 #: Chunks have 2 ** CHUNK_BITS bytes on average.
@@ -52,7 +53,7 @@ class ChunkEncoder:
     """Encodes and decodes texts exactly as the library does, one after the other."""
 
     def __init__(self, definition: str):
-        self._words = WordEncoder(definition)
+        self._words = word_encoder(definition)
         self._memo: dict[bytes, bytes] = {}
         self._plain = self._words.tokenizer.decoder is None
         vocabulary = self._words.tokenizer.get_vocab(with_added_tokens=True)
@@ -84,6 +85,12 @@ class ChunkEncoder:
         return self._words.tokenizer.decode(numbers, skip_special_tokens=False)
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(definition: str) -> ChunkEncoder:
+    """The encoder of this worker process, which keeps its chunks from one task to the next."""
+    return ChunkEncoder(definition)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True) -> DataFrame:
     """Encode every whole text with the tokenizer file ``tokenizer`` and decode the ids again.
 
@@ -94,7 +101,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     definition = shared_definition(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(definition.value)
+        encoder = chunk_encoder(definition.value)
         for batch in in_parts(batches):
             ids = [encoder.encode(t) for t in text_bytes(batch["text"])]
             columns = [

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words a worker remembers, at about 200 bytes each. When they are more, it starts afresh.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 700_000
 
 #: Signs, Latin letters, signs: three runs that both kinds of tokenizers keep apart. Apostrophes may join runs.
 _SIMPLE = re.compile("( ?)([!-&(-/:-@\\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
@@ -119,6 +120,12 @@ def _word_style(definition: dict) -> tuple[bool, bool]:
     return drops, keeps
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps its words from one task to the next."""
+    return WordEncoder(definition)
+
+
 def shared_definition(spark: SparkSession, path: str) -> Broadcast:
     """Broadcast a tokenizer file (a few MB), so that only the driver needs its path."""
     with open(path, encoding="utf-8") as f:

@@ -115,7 +115,8 @@ class QualityModel:
 def co_train(views: tuple[np.ndarray, np.ndarray], truth: np.ndarray) -> QualityModel | None:
     """Fit on rows whose ``truth`` is 1 or 0, with those of NaN as the pool. None if there aren't two labels to learn from."""
     labelled = np.flatnonzero(~np.isnan(truth))
-    fitting, held = labelled[labelled % 3 != 0], labelled[labelled % 3 == 0]
+    third = np.arange(len(labelled)) % 3 == 0
+    fitting, held = labelled[~third], labelled[third]
     if any(len(np.unique(truth[part])) < 2 for part in (fitting, held)):
         return None
     known = [dict(zip(fitting.tolist(), truth[fitting].tolist(), strict=True)) for _ in views]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.columns import id_of, text_of
-from folio.llm.encoder import WordEncoder, shared_definition
+from folio.llm.encoder import shared_definition, word_encoder
 from folio.llm.words import in_parts, text_bytes
 from folio.plans.storage import materialize
 
@@ -47,7 +47,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
     texts = rows.join(F.broadcast(missing) if few else missing, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         for batch in in_parts(batches):
             texts = text_bytes(batch["text"])
             digests = pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.columns import id_of, text_of
-from folio.llm.encoder import WordEncoder, shared_definition
+from folio.llm.encoder import shared_definition, word_encoder
 from folio.llm.words import in_parts, text_bytes
 from folio.plans.storage import new_location
 
@@ -62,14 +62,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1, id
     rows = docs.select(id_of(docs, id_col), text_of(docs, text_col))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         width = _width(encoder.tokenizer.get_vocab_size(), end_id)
         end = np.array([end_id], width)
         for batch in in_parts(batches):
             ids = [np.append(np.frombuffer(encoder.encode(t), "<u4").astype(width), end).tobytes() for t in text_bytes(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    width = _width(WordEncoder(definition.value).tokenizer.get_vocab_size(), end_id)
+    width = _width(word_encoder(definition.value).tokenizer.get_vocab_size(), end_id)
     held = new_location(spark, "encoded")
     rows.mapInArrow(encode, "doc_id long, ids binary").write.option("compression", "zstd").parquet(held)
     encoded = spark.read.parquet(held)
