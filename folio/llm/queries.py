@@ -95,8 +95,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
 
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = ((F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in CERTAIN)
     certain = F.filter("spans", lambda s: s["kind"].isin(*CERTAIN))
-    counts = (F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN)
     return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
