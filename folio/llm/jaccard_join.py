@@ -39,6 +39,9 @@ MAP_BITS = 27
 GROUP_TOKENS = 2_000_000
 #: A list of document ids up to this length is sent to all executors (16 MB); a longer one is joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: 256 bits of each set, in four columns: whether an odd number of its tokens begins with each byte.
+PARITY = ("odd0", "odd1", "odd2", "odd3")
+_PARITY_TYPES = ", ".join(f"{c} long" for c in PARITY)
 
 
 def near_duplicates(
@@ -58,9 +61,9 @@ def near_duplicates(
     if not 75 <= similarity <= 100:
         raise ValueError("similarity must be from 75 to 100 percent")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    described = materialize(rows.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary, outline binary"), "shingles")
+    described = materialize(rows.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary, outline binary, " + _PARITY_TYPES), "shingles")
     # Documents with equal sets are linked; the one with the smallest id stands for them.
-    filled = described.where("doc_id is not null and digest is not null").drop("outline")
+    filled = described.where("doc_id is not null and digest is not null").drop("outline", *PARITY)
     sets = materialize(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "sets")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     index = materialize(_index(rows, sets, words, similarity, _token_maps(rows, words, total)), "index")
@@ -84,11 +87,13 @@ def near_duplicates(
         .select("entry", "doc_id", "n", "rest", F.coalesce("component", "doc_id").alias("component"))
     )
     split = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_sets = materialize(placed.join(split.select("entry"), "entry"), "open")
+    parity = described.where("digest is not null").select("doc_id", *PARITY)
+    open_sets = materialize(placed.join(split.select("entry"), "entry").join(parity, "doc_id"), "open")
     x, y = open_sets.alias("x"), open_sets.alias("y")
     others = (
         x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-               & (F.col("x.component") != F.col("y.component")) & _may_reach(similarity, "x.n", "x.rest", "y.n", "y.rest"))
+               & (F.col("x.component") != F.col("y.component")) & _may_reach(similarity, "x.n", "x.rest", "y.n", "y.rest")
+               & _may_be_close(similarity))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
@@ -111,17 +116,25 @@ def _may_reach(similarity: int, n: str, rest: str, other_n: str, other_rest: str
     return F.least(rest, other_rest) * (100 + similarity) >= (F.col(n) + F.col(other_n)) * similarity
 
 
+def _may_be_close(similarity: int):
+    """Whether sets x and y can be similar by their parity: each bit that differs takes a token that only one of them has."""
+    apart = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in PARITY)
+    return apart * (100 + similarity) <= (F.col("x.n") + F.col("y.n")) * (100 - similarity)
+
+
 def _describe(words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            sizes, digests, outlines = [], [], []
+            sizes, digests, outlines, parity = [], [], [], []
             for tokens in shingle_sets(text_bytes(batch["text"]), words):
                 sizes.append(len(tokens))
                 digests.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
                 uses = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256)
                 outlines.append(uses.astype(np.uint8).tobytes() if len(tokens) and uses.max() < 256 else None)
+                parity.append(np.packbits(uses & 1).view(np.int64))
             columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(outlines, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_shingles", "digest", "outline"])
+            columns += [pa.array(bits) for bits in np.stack(parity, axis=1)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_shingles", "digest", "outline", *PARITY])
 
     return describe
 
