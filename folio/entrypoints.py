@@ -13,12 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from folio.operators import (
+    entities,
     classification, coverage, dimensions, ledger as ledger_ops, marketing, marts, quality, receivables, reconcile, retail, sales,
     statements,
 )
 from folio.plans import jobs
 from folio.plans.storage import new_location
 from folio.plans.warehouse import Warehouse
+from folio.sources.tables import read_table
 from folio.streaming import loads
 
 AS_OF_YEAR_END = dt.date(2025, 12, 31)
@@ -407,6 +409,24 @@ def _monthly(w: Warehouse) -> DataFrame:
     return retail.sellout_monthly(_sellout(w), retail.retailer_partners(w.spark, w.settings))
 
 
+def sell_through(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return retail.sell_through(_monthly(w), w.exploded, retail.retailer_partners(spark, w.settings))
+
+
+def entry_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return dimensions.entry_dimensions(w.latest_moves, w.settings.debit_note_journals)
+
+
+def match_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Partner cities matched to the official names and aliases in the rule sheets."""
+    rules = read_table(spark, root, "rule_sheets")
+    gazetteer = rules.where("kind = 'gazetteer'").select("department", "city")
+    aliases = rules.where("kind = 'city_aliases'").select("alias", "city")
+    return entities.match_cities(_w(spark, root).partners.select("id", "state", "city"), gazetteer, aliases)
+
+
 def sellout_monthly(spark: SparkSession, root: str) -> DataFrame:
     return _monthly(_w(spark, root))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from folio.functions.columns import fold, top_distribution_key
@@ -113,6 +115,25 @@ def partner_types(moves: DataFrame) -> DataFrame:
     )
 
 
+def entry_dimensions(latest_moves: DataFrame, debit_note_journals: Iterable[int]) -> DataFrame:
+    """Journals, companies and sellers named by the newest version of each entry, with their entries and dates.
+
+    A journal has the name its latest changed entry gives it.
+    """
+    kinds = {"journal": "journal_id", "company": "company_id", "seller": "seller_id"}
+    members = F.array(*(F.struct(F.lit(k).alias("dimension"), F.col(c).cast("bigint").alias("member_id")) for k, c in kinds.items()))
+    rows = latest_moves.select(F.explode(members).alias("m"), "journal_name", "write_date", "id", "date").where("m.member_id is not null")
+    found = rows.groupBy("m.dimension", "m.member_id").agg(
+        F.max_by("journal_name", F.struct("write_date", "id")).alias("name"), F.count("*").alias("entries"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+    )
+    journal = F.col("dimension") == "journal"
+    return found.select(
+        "dimension", "member_id", F.when(journal, F.col("name")).alias("name"),
+        F.when(journal, F.col("member_id").isin(*debit_note_journals)).alias("is_debit_note"), "entries", "first_date", "last_date",
+    )
+
+
 def partner_dimension(partners: DataFrame, moves: DataFrame) -> DataFrame:
     tags = F.when(F.size("tag_names") > 0, F.array_join("tag_names", "; "))
     return partners.select(

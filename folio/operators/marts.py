@@ -108,7 +108,9 @@ def kit_sales(net_sales: DataFrame, kits: DataFrame) -> DataFrame:
         F.countDistinct("move_id").alias("documents"),
     )
     share = F.when(F.col("_all") != 0, F.col("value").cast("double") / F.col("_all").cast("double"))
-    return per_kit.join(totals, ["sale_month", "company_id"], "left").select(
+    totals = totals.withColumnsRenamed({"sale_month": "_month", "company_id": "_company"})
+    same = F.col("sale_month").eqNullSafe(F.col("_month")) & F.col("company_id").eqNullSafe(F.col("_company"))
+    return per_kit.join(totals, same, "left").select(
         "sale_month", "company_id", "product_id", "units", "value", "documents", share.alias("kit_share")
     )
 

@@ -96,7 +96,7 @@ def older_returns_export(ledger: DataFrame, products: DataFrame, settings: Setti
         lines.filter(F.col("doc_kind") == "credit_note")
         .withColumn("number", cited_invoice_number())
         .filter(F.col("number").isNotNull())
-        .select("number", "product_code", F.col("quantity").cast(MONEY).alias("quantity"), F.col("net").cast(MONEY).alias("total"))
+        .select("line_id", "number", "product_code", F.col("quantity").cast(MONEY).alias("quantity"), F.col("net").cast(MONEY).alias("total"))
     )
 
 
@@ -203,15 +203,14 @@ def invoice_states(closed: DataFrame) -> DataFrame:
 def reconcile_returns(ledger_side: DataFrame, external: DataFrame, invoices: DataFrame) -> DataFrame:
     """Returns per (invoice number, product code): in both, outside only or ledger only.
 
-    Outside rows are de-duplicated on (number, product, quantity, total)
-    first, since overlapping exports repeat lines. An outside-only row is
+    Overlapping exports repeat lines, so a ``line_id`` counts once; equal
+    lines of one document all count. An outside-only row is
     explained as ``voided`` when the ledger voids that invoice whole (it
     leaves the sale out instead of subtracting a note), ``absent`` when the
     ledger has no such invoice, else ``gap``.
     """
     ext = (
-        external.select(F.trim("number").alias("number"), F.upper(F.trim("product_code")).alias("product_code"), "quantity", "total")
-        .dropDuplicates(["number", "product_code", "quantity", "total"])
+        external.dropDuplicates(["line_id"]).select(F.trim("number").alias("number"), F.upper(F.trim("product_code")).alias("product_code"), "total")
         .groupBy("number", "product_code")
         .agg(F.sum("total").cast(MONEY).alias("external_total"))
     )

@@ -132,6 +132,8 @@ def pnl_subtotals(trial: DataFrame, accounts: DataFrame, settings: Settings = DE
 
 # Cash-flow rows by account code prefix, longest prefix first: (prefix, row, activity).
 CASH_FLOW_RULES = (
+    ("1", "other_assets", "operating"),
+    ("2", "other_liabilities", "operating"),
     ("11", "cash", "cash"),
     ("13", "receivables", "operating"),
     ("14", "inventory", "operating"),
@@ -152,7 +154,8 @@ CASH_FLOW_RULES = (
 def cash_flow_monthly(trial: DataFrame, accounts: DataFrame, rules: tuple = CASH_FLOW_RULES) -> DataFrame:
     """Movement by cash-flow row and activity per company and month.
 
-    ``movement`` negates class 1 only (as the source report does);
+    Every account has a row, by its longest prefix, so the rows add up to the
+    trial balance. ``movement`` negates class 1 only (as the source report does);
     ``cash_effect`` negates classes 1 to 3, so new borrowing shows as cash in.
     """
     tb = _with_accounts(trial, accounts)
@@ -163,7 +166,7 @@ def cash_flow_monthly(trial: DataFrame, accounts: DataFrame, rules: tuple = CASH
         row = F.when(code.startswith(prefix), F.lit(r)).otherwise(row)
         activity = F.when(code.startswith(prefix), F.lit(a)).otherwise(activity)
     cls = F.col("account_class")
-    tagged = tb.withColumn("cash_row", row).withColumn("activity", activity).filter("cash_row IS NOT NULL AND cash_row <> 'cash'")
+    tagged = tb.withColumn("cash_row", row).withColumn("activity", activity)
     return tagged.groupBy("company_id", "month", "cash_row", "activity").agg(
         F.sum(F.when(cls == 1, -F.col("movement")).otherwise(F.col("movement"))).cast("decimal(18,4)").alias("movement"),
         F.sum(F.when(cls.between(1, 3), -F.col("movement")).otherwise(F.col("movement"))).cast("decimal(18,4)").alias("cash_effect"),

@@ -51,7 +51,7 @@ def upsert(target: DataFrame | None, changes: DataFrame, keys: list[str], order:
 def ledger_batch_load(spark: SparkSession, root: str, previous: DataFrame | None = None,
                       calendar: tuple[dt.date, dt.date] = (dt.date(2023, 1, 1), dt.date(2025, 12, 31))) -> DataFrame:
     """Load posted ledger lines, record the change marks and the dimension members to add."""
-    w = Warehouse.open(spark, root)
+    w = Warehouse.open(spark, root, refresh=True)
     fresh = ledger_ops.ledger_fact(w.ledger)
     table = upsert(previous, fresh, ["line_id"]) if previous is not None else fresh
     if previous is not None:
@@ -72,7 +72,7 @@ def ledger_range_rebuild(spark: SparkSession, root: str, start: dt.date, end: dt
     Writing the whole table to a new folder leaves no stale or empty month
     partitions behind, which an in-place partition overwrite would.
     """
-    fresh = ledger_ops.ledger_fact(Warehouse.open(spark, root).ledger)
+    fresh = ledger_ops.ledger_fact(Warehouse.open(spark, root, refresh=True).ledger)
     current = fresh if current is None else current
     rebuilt = ledger_ops.rebuild_range(current, fresh, start, end)
     return write_table(rebuilt.withColumn("month", F.trunc("date", "month")), "ledger_rebuilt", ["month"], ["line_id"]).drop("month").select(*ledger_ops.LEDGER_COLUMNS)

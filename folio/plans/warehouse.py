@@ -23,7 +23,7 @@ TABLES = (
 )
 
 
-_OPEN: dict[tuple[int, str], "Warehouse"] = {}
+_OPEN: dict[tuple[str, str], "Warehouse"] = {}
 
 
 class Warehouse:
@@ -43,10 +43,14 @@ class Warehouse:
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """One materializing warehouse per session and folder."""
-        key = (id(spark), root)
-        if key not in _OPEN:
+    def open(cls, spark: SparkSession, root: str, refresh: bool = False) -> "Warehouse":
+        """One materializing warehouse per application and folder.
+
+        Reports share it, so they agree with each other. Load jobs ask for a
+        ``refresh``: they see rows landed since, and so does every later query.
+        """
+        key = (spark.sparkContext.applicationId, root)
+        if refresh or key not in _OPEN:
             _OPEN[key] = cls(spark, root, materialized=True)
         return _OPEN[key]
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from folio.operators.ledger import latest_versions
@@ -36,8 +37,10 @@ class VersionedState:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.log_path)
-        except Exception:  # no commit yet: the log folder does not exist
-            return None
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no commit yet
 
     def _live(self) -> list:
         """Commit rows from the last base on: at most ``compact_every`` + 1 small rows."""

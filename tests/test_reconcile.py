@@ -15,13 +15,13 @@ def test_returns_sides_causes_and_repeated_export_lines(spark):
     )
     external = spark.createDataFrame(
         [
-            ("INV/1", "hc1", Decimal("1"), Decimal("-100")),
-            ("INV/1", "HC1", Decimal("1"), Decimal("-100")),  # the same line in two overlapping exports
-            ("INV/2", "HC2", Decimal("1"), Decimal("-70")),
-            ("INV/3", "HC3", Decimal("2"), Decimal("-30")),
-            ("INV/9", "HC9", Decimal("1"), Decimal("-10")),
+            (1, "INV/1", "hc1", Decimal("1"), Decimal("-100")),
+            (1, "INV/1", "HC1", Decimal("1"), Decimal("-100")),  # the same line in two overlapping exports
+            (2, "INV/2", "HC2", Decimal("1"), Decimal("-70")),
+            (3, "INV/3", "HC3", Decimal("2"), Decimal("-30")),
+            (4, "INV/9", "HC9", Decimal("1"), Decimal("-10")),
         ],
-        "number string, product_code string, quantity decimal(18,4), total decimal(18,4)",
+        "line_id long, number string, product_code string, quantity decimal(18,4), total decimal(18,4)",
     )
     invoices = spark.createDataFrame([("INV/1", False), ("INV/2", True), ("INV/3", False), ("INV/4", False)], "number string, voided boolean")
     rows = {(r.number, r.product_code): r for r in reconcile.reconcile_returns(ledger_side, external, invoices).collect()}
