@@ -23,7 +23,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: No source and no document is repeated more often.
 MOST_COPIES = 3
 #: Documents of a source are rounded in groups of about this many.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 4_000
 #: The solution is exact to this share of a target.
 TOLERANCE = 1e-9
 #: A plan for up to this many documents is sent to all executors (32 MB); a longer one is joined by a shuffle.
