@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from folio.operators import (
     entities,
-    classification, coverage, dimensions, ledger as ledger_ops, marketing, marts, quality, receivables, reconcile, retail, sales,
-    statements,
+    classification, coverage, dimensions, ledger as ledger_ops, marketing, marts, quality, panel, receivables, reconcile, records, retail, sales,
+    statements, web,
 )
 from folio.plans import jobs
 from folio.plans.storage import new_location
@@ -605,3 +605,144 @@ def fill_invoice_headers(spark: SparkSession, root: str) -> DataFrame:
 def backfill_line_columns(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     return classification.backfill_line_columns(w.ledger_roles, w.taxes, w.partner_dim)
+
+
+# Restatements and appends -----------------------------------------------------
+PAST_CLOSE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def append_newer(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.append_newer_load(spark, root, PAST_CLOSE).select(
+        "line_id", "origin", "move_id", "account_id", "date", "net", "residual", "write_date"
+    )
+
+
+def restated_months(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return marts.restated_months(w.landed_before(PAST_CLOSE).net_sales, w.net_sales)
+
+
+def duplicate_partners(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return dimensions.duplicate_partners(w.partners, w.net_sales)
+
+
+# Market panel -------------------------------------------------------------------
+def reclassify_brands(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return panel.reclassify_brands(w.market_panel, jobs.kind_of(w.rule_sheets, "brand_aliases"))
+
+
+def market_panel_load(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.market_panel_load(spark, root)
+
+
+def panel_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return panel.panel_weekly(panel.panel_items(reclassify_brands(spark, root)))
+
+
+def market_share(spark: SparkSession, root: str) -> DataFrame:
+    weekly = panel_weekly(spark, root)
+    return panel.market_share(weekly, panel.main_category_peers(weekly))
+
+
+def market_growth(spark: SparkSession, root: str) -> DataFrame:
+    return panel.market_growth(panel_weekly(spark, root))
+
+
+# Web shop and social media --------------------------------------------------------
+def _feed(w: Warehouse, kind: str) -> DataFrame:
+    return jobs.kind_of(w.web_feeds, kind)
+
+
+def web_daily(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return web.web_daily(_feed(w, "shop_orders"), _feed(w, "web_traffic"), _feed(w, "web_search"))
+
+
+def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return web.channel_attribution(_feed(w, "channel_sales"), marketing.ad_spend_daily(w.ad_spend_text))
+
+
+def commenter_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return web.commenter_ranking(_feed(_w(spark, root), "social_comments"))
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Gateway payments against shop orders, and shop orders against web-shop invoices."""
+    w = _w(spark, root)
+    orders = _feed(w, "shop_orders")
+    invoices = w.posted.filter("doc_kind = 'invoice'").select(F.col("id").alias("move_id"), "number", "ref").join(w.taxes, "move_id")
+    return web.reconcile_payments(_feed(w, "gateway_payments"), orders).unionByName(web.reconcile_orders(orders, invoices))
+
+
+def shipping_audit(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return web.shipping_audit(_feed(w, "shop_orders"), w.settings.commercial_prefixes)
+
+
+# Filed records ----------------------------------------------------------------------
+def _filed(w: Warehouse, kind: str) -> DataFrame:
+    return jobs.kind_of(w.filed_records, kind)
+
+
+def best_registry_record(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return records.best_registry_record(w.partners, _filed(w, "registry_records"))
+
+
+def enrich_by_tax_id(spark: SparkSession, root: str) -> DataFrame:
+    """Partner segment files with the partners of the same tax id; the match rate per file is written beside."""
+    w = _w(spark, root)
+    segments = _filed(w, "partner_segments").select("id", "source_file", "tax_id", "name", "city", "segment")
+    partners = w.partners.select("id", "tax_id", "name", "city", "country")
+    jobs.write_table(records.enrichment_report(segments, partners), "enrichment_report")
+    return records.enrich_by_tax_id(segments, partners, "_partner")
+
+
+def withholding_certificates(spark: SparkSession, root: str) -> DataFrame:
+    return records.withholding_certificates(_filed(_w(spark, root), "certificate_pages"))
+
+
+def payslip_lines(spark: SparkSession, root: str) -> DataFrame:
+    headers = records.payslip_headers(_filed(_w(spark, root), "payslips"))
+    return headers.drop("words").join(records.payslip_lines(headers), "slip_id")
+
+
+def payroll_summary(spark: SparkSession, root: str) -> DataFrame:
+    headers = records.payslip_headers(_filed(_w(spark, root), "payslips"))
+    return records.payroll_summary(headers, records.payslip_lines(headers))
+
+
+# Every mart, each after those it builds on.
+MARTS = {
+    "budget_monthly": budget_monthly,
+    "sales_kpis": sales_kpis,
+    "sales_daily": sales_daily,
+    "sales_monthly": sales_monthly,
+    "sales_vs_budget": sales_vs_budget,
+    "kit_sales": kit_sales,
+    "customer_first_last": customer_first_last,
+    "repurchase": repurchase,
+    "trial_balance": trial_balance,
+    "pnl_detail": pnl_detail,
+    "balance_monthly": balance_monthly,
+    "pnl_monthly": pnl_monthly,
+    "partner_profit": partner_profit,
+    "cost_centre_pnl": cost_centre_pnl,
+    "channel_pnl": channel_pnl,
+    "panel_weekly": panel_weekly,
+    "sellout_monthly": sellout_monthly,
+    "inventory_fill": inventory_fill,
+    "store_catalog": store_catalog,
+    "open_receivables": open_receivables,
+    "spend_in_usd": spend_in_usd,
+    "web_daily": web_daily,
+    "channel_attribution": channel_attribution,
+    "cash_flow_monthly": cash_flow_monthly,
+}
+
+
+def marts_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.marts_refresh(spark, root, MARTS, unlogged=("cash_flow_monthly",))

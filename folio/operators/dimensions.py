@@ -214,6 +214,26 @@ def analytic_roles(lines: DataFrame, analytic: DataFrame, settings: Settings = D
     return tagged.join(roles, "top_key", "left")
 
 
+def duplicate_partners(partners: DataFrame, net_sales: DataFrame) -> DataFrame:
+    """Companies recorded more than once under one name; the one with the greatest net sales is the main record.
+
+    Names are compared without case, accents, punctuation and repeated spaces.
+    """
+    letters = F.regexp_replace(fold("name"), r"(?U)[^\p{L}\p{Nd}\s]", "")
+    folded = F.trim(F.regexp_replace(letters, r"(?U)\s+", " "))
+    named = partners.filter("is_company").select(F.col("id").alias("partner_id"), folded.alias("group_name")).filter("group_name <> ''")
+    companies = named.groupBy("partner_id").agg(F.min("group_name").alias("group_name"))
+    groups = companies.groupBy("group_name").agg(F.count("*").alias("members")).filter("members > 1")
+    billed = net_sales.groupBy("partner_id").agg(F.sum("net").alias("net"))
+    repeated = companies.join(groups, "group_name").join(billed, "partner_id", "left").withColumn(
+        "net", F.coalesce("net", F.lit(0)).cast("decimal(18,4)")
+    )
+    main = repeated.groupBy("group_name").agg(F.max_by("partner_id", F.struct("net", -F.col("partner_id"))).alias("main_id"))
+    return repeated.join(main, "group_name").select(
+        "partner_id", "group_name", "members", "net", (F.col("partner_id") == F.col("main_id")).alias("is_main")
+    )
+
+
 # Reference SQL (DuckDB) for the tests.
 ACCOUNT_HIERARCHY_SQL = """
 SELECT id AS account_id, code,

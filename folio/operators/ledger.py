@@ -134,6 +134,17 @@ def changes_since(lines: DataFrame, mark: dt.datetime | None) -> DataFrame:
     )
 
 
+def append_newer(target: DataFrame, batch: DataFrame, date: str = "date") -> DataFrame:
+    """Rows of ``target`` as they are, plus batch rows dated after its newest date.
+
+    Never updates: cheap, and right only for sources that don't restate old
+    days. ``origin`` tells kept rows from appended ones. An empty target takes the whole batch.
+    """
+    mark = target.agg(F.max(date).alias("_newest"), (F.count("*") == 0).alias("_empty"))
+    newer = batch.crossJoin(F.broadcast(mark)).filter(F.col("_empty") | (F.col(date) > F.col("_newest"))).drop("_newest", "_empty")
+    return target.withColumn("origin", F.lit("kept")).unionByName(newer.withColumn("origin", F.lit("appended")))
+
+
 def heal_dimensions(
     ledger: DataFrame,
     partners: DataFrame,

@@ -243,6 +243,27 @@ def product_costing(net_sales: DataFrame, products: DataFrame, kits: DataFrame)
     )
 
 
+def restated_months(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Net sales per sale month at an earlier close and today, with the documents that moved it.
+
+    Sales without a sale date form a month of their own.
+    """
+    none = F.lit(0).cast("decimal(18,4)")
+
+    def side(sales: DataFrame, name: str) -> DataFrame:
+        other = "now" if name == "before" else "before"
+        return sales.select(F.trunc("sale_date", "month").alias("month"), "move_id", F.col("net").alias(name), none.alias(other))
+
+    documents = side(before, "before").unionByName(side(now, "now")).groupBy("month", "move_id").agg(
+        *[F.coalesce(F.sum(c), none).cast("decimal(18,4)").alias(c) for c in ("before", "now")]
+    )
+    months = documents.groupBy("month").agg(
+        *[F.sum(c).cast("decimal(18,4)").alias(c) for c in ("before", "now")], F.count_if(F.col("before") != F.col("now")).alias("documents_changed")
+    ).withColumn("change", (F.col("now") - F.col("before")).cast("decimal(18,4)"))
+    percent = F.when(F.col("before") != 0, F.round(100 * F.col("change") / F.col("before"), 1))
+    return months.select("month", "before", "now", "change", percent.cast("decimal(18,1)").alias("change_pct"), "documents_changed")
+
+
 # Reference SQL (DuckDB) for the tests.
 BUDGET_MONTHLY_SQL = """
 SELECT date_trunc('month', TRY_STRPTIME(trim(date), '%Y-%m-%d'))::DATE AS month, upper(trim(channel)) AS category,

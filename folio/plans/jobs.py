@@ -9,16 +9,21 @@ Ledger-grain tables are partitioned by accounting or sale month.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from folio.operators import ledger as ledger_ops, marts, retail
+from folio.operators import ledger as ledger_ops, marts, panel, retail
 from folio.operators.marketing import ad_spend_daily, parse_spend
-from folio.plans.storage import new_location
+from folio.plans.storage import materialize, new_location
 from folio.plans.warehouse import Warehouse
 
 
+log = logging.getLogger(__name__)
+
+
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None, spread_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the rows read back.
 
@@ -188,3 +193,57 @@ def ad_spend_load(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_spend(w.ad_spend_text)
     write_table(parsed.filter("NOT arity_ok"), "ad_spend_rejected")
     return write_table(ad_spend_daily(w.ad_spend_text), "ad_spend_daily")
+
+
+def append_newer_load(spark: SparkSession, root: str, cutoff: dt.datetime) -> DataFrame:
+    """Append ledger lines dated after the newest one known at ``cutoff``; loaded lines are never updated."""
+    w = Warehouse.open(spark, root, refresh=True)
+    target = ledger_ops.ledger_fact(w.landed_before(cutoff).ledger)
+    return write_table(ledger_ops.append_newer(target, ledger_ops.ledger_fact(w.ledger)), "ledger_appended")
+
+
+def kind_of(stacked: DataFrame, kind: str) -> DataFrame:
+    """The rows of one kind in a table that stacks several."""
+    return stacked.filter(F.col("kind") == kind)
+
+
+def market_panel_load(spark: SparkSession, root: str) -> DataFrame:
+    """Type the market panel and write it with its weekly totals.
+
+    A batch that repeats a row is refused: the repeated rows are written for
+    whoever sends the file, earlier tables stay, and the result is empty.
+    """
+    w = Warehouse(spark, root)
+    branded = materialize(panel.reclassify_brands(w.market_panel, kind_of(w.rule_sheets, "brand_aliases")), "panel_brands")
+    repeated = write_table(panel.repeated_rows(branded), "market_panel_repeats")
+    items = panel.panel_items(branded)
+    if not repeated.isEmpty():
+        log.warning("market panel refused: it repeats rows, listed in market_panel_repeats")
+        return items.limit(0)
+    loaded = write_table(items, "market_panel_items")
+    write_table(panel.panel_weekly(loaded), "panel_weekly")
+    return loaded
+
+
+def marts_refresh(spark: SparkSession, root: str, builders: Mapping[str, Callable[[SparkSession, str], DataFrame]],
+                  unlogged: tuple[str, ...] = ()) -> DataFrame:
+    """Rebuild and write every mart, in order, and return one log row each.
+
+    ``total`` adds up a mart's first decimal column, to compare refreshes at
+    a glance. A mart that fails is logged as such and doesn't stop the rest.
+    """
+    Warehouse.open(spark, root, refresh=True)
+    rows = []
+    for name, build in builders.items():
+        try:
+            written = write_table(build(spark, root), name)
+            money = next((f.name for f in written.schema if f.dataType.typeName() == "decimal"), None)
+            total = F.sum(F.col(money).cast("decimal(38,4)")) if money else F.lit(None)
+            found = written.agg(F.count("*").alias("rows"), total.cast("decimal(38,4)").alias("total")).first()
+            entry = (name, found["rows"], found["total"], True)
+        except Exception:
+            log.exception("mart %s failed", name)
+            entry = (name, None, None, False)
+        if name not in unlogged:
+            rows.append(entry)
+    return write_table(spark.createDataFrame(rows, "mart string, rows bigint, total decimal(38,4), ok boolean"), "marts_log")

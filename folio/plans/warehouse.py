@@ -8,6 +8,7 @@ exploded sales) on first use; jobs in ``folio.plans.jobs`` write tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -20,6 +21,7 @@ from folio.sources.tables import read_table
 TABLES = (
     "moves", "move_lines", "reconciliations", "partners", "ledger_accounts", "analytic_accounts",
     "products", "bom_lines", "budget_text", "retail_files", "fx_rates", "ad_spend_text", "events",
+    "market_panel", "rule_sheets", "web_feeds", "filed_records",
 )
 
 
@@ -54,6 +56,18 @@ class Warehouse:
             _OPEN[key] = cls(spark, root, materialized=True)
         return _OPEN[key]
 
+    def landed_before(self, cutoff: dt.datetime) -> "Warehouse":
+        """The warehouse as it was when only entry and line versions written before ``cutoff`` had landed."""
+        past = Warehouse(self.spark, self.root, self.settings, self.materialized)
+        early = F.col("write_date") < F.lit(cutoff)
+        lines = self.move_lines.filter(early)
+        known = lines.select("id").distinct()
+        reconciled = self.reconciliations
+        for side in ("debit_line_id", "credit_line_id"):
+            reconciled = reconciled.join(known.withColumnRenamed("id", side), side, "left_semi")
+        past._tables = {**self._tables, "moves": self.moves.filter(early), "move_lines": lines, "reconciliations": reconciled}
+        return past
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.materialized else df
 
