@@ -12,6 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from folio.functions.columns import fold
+from folio.functions.holidays import colombian_holidays
 from folio.operators import (
     entities,
     classification, coverage, dimensions, ledger as ledger_ops, marketing, marts, quality, panel, receivables, reconcile, records, retail, sales,
@@ -369,6 +371,13 @@ def seller_call_list(spark: SparkSession, root: str) -> DataFrame:
     return coverage.seller_call_list(status, zones, w.latest_moves)
 
 
+# The zone that the budget plans each department in.
+SALES_ZONES = (
+    ("ANTIOQUIA", "ANTIOQUIA"), ("ATLANTICO", "COSTA"), ("BOLIVAR", "COSTA"), ("BOYACA", "CENTRO"), ("CUNDINAMARCA", "CENTRO"),
+    ("META", "ORIENTE"), ("NARINO", "SUR"), ("RISARALDA", "OCCIDENTE"), ("SANTANDER", "ORIENTE"), ("VALLE DEL CAUCA", "OCCIDENTE"),
+)
+
+
 def zone_attainment(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     zones = coverage.partner_zones(w.partners, w.partner_dim)
@@ -376,7 +385,11 @@ def zone_attainment(spark: SparkSession, root: str) -> DataFrame:
         F.trunc(F.expr("try_to_date(trim(date), 'yyyy-MM-dd')"), "month").alias("month"), "zone",
         F.coalesce(F.trim("amount").try_cast("decimal(18,4)"), F.lit(0)).alias("budget"),
     )
-    return coverage.zone_attainment(w.sales_fact, zones, budget, None, AS_OF_COVERAGE)
+    regions = F.create_map(*[F.lit(x) for pair in SALES_ZONES for x in pair])
+    department = F.upper(fold(F.trim("zone")))
+    zones = zones.withColumn("zone", F.coalesce(F.try_element_at(regions, department), F.col("zone")))
+    holidays = spark.createDataFrame([(day,) for day in colombian_holidays(AS_OF_COVERAGE.year)], "date date")
+    return coverage.zone_attainment(w.sales_fact, zones, budget, holidays, AS_OF_COVERAGE)
 
 
 # Retail --------------------------------------------------------------------
@@ -587,7 +600,7 @@ def roll_forward_balances(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_cost_centres(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return classification.impute_cost_centres(w.move_lines, w.moves, w.analytic_accounts)
+    return classification.impute_cost_centres(w.move_lines, w.moves, w.ledger_accounts, w.analytic_accounts)
 
 
 def key_account_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -604,7 +617,7 @@ def fill_invoice_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_line_columns(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return classification.backfill_line_columns(w.ledger_roles, w.taxes, w.partner_dim)
+    return classification.backfill_line_columns(w.ledger_roles, w.partner_dim)
 
 
 # Restatements and appends -----------------------------------------------------

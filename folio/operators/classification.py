@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from folio.functions.columns import fold, month_start
+from folio.functions.columns import fold, month_start, starts_with_any
 
 # Ordered account-code rules, first match wins:
 # (prefix, P&L concept, P&L order, expense type, balance level 1, balance level 2, liquidity, cash-flow row, activity)
@@ -241,45 +241,84 @@ def roll_forward_balances(trial: DataFrame, accounts: DataFrame, tags: DataFrame
     )
 
 
-# Ordered cost-centre rules: (kind, match, cost centre id, mode). kind is account prefix,
-# journal id or document number prefix; mode 'overwrite' replaces, 'fill' only fills a missing centre.
-CENTRE_RULES: tuple = ()
+# Ordered cost-centre rules: (kind, matches, cost centre, mode). Kind "account" and "document" match the start of an
+# account code or document number, "journal" and "contact" an id. "overwrite" replaces a centre, "fill" sets a missing one.
+CENTRE_RULES = (
+    ("account", ("7",), "produccion", "overwrite"),
+    ("journal", (12, 15), "exportaciones", "overwrite"),
+    ("account", ("51",), "administracion", "fill"),
+    ("account", ("52",), "ventas", "fill"),
+    ("document", ("NOM/",), "administracion", "fill"),
+    ("contact", (1, 2, 3, 4, 5, 6, 7, 8), "ventas", "fill"),
+)
+# What a line is spent on: (start of the account code, cost centre or None for any, concept). A rule for any centre goes first.
+CONCEPT_RULES = (
+    ("51", None, "Gasto administrativo"),
+    ("53", None, "Gasto financiero"),
+    ("54", None, "Impuesto de renta"),
+    ("6", None, "Costo de ventas"),
+    ("7", None, "Costo de produccion"),
+    ("52", "mercadeo", "Publicidad"),
+    ("52", "logistica", "Distribucion"),
+    ("52", "ventas", "Gasto de ventas"),
+)
+
 
+def impute_cost_centres(lines: DataFrame, moves: DataFrame, accounts: DataFrame, analytic: DataFrame,
+                        rules: tuple = CENTRE_RULES, concepts: tuple = CONCEPT_RULES) -> DataFrame:
+    """Cost centre and concept of each line version.
 
-def impute_cost_centres(lines: DataFrame, moves: DataFrame, analytic: DataFrame, rules: tuple = CENTRE_RULES) -> DataFrame:
-    """Cost centre per line: the first distribution key's centre, then ordered rules that overwrite or fill."""
-    centres = analytic.filter(fold("root_plan_name").isin("centro de costos", "centro de costo")).select(F.col("id").alias("_cc"))
+    Starts from the centre in the line's first distribution key. Rules then
+    apply in order, each to what the ones before it left; ``rule`` names the
+    last one that set the centre. Centres are named without case and accents.
+    """
+    centres = analytic.filter(fold("root_plan_name").isin("centro de costos", "centro de costo")).select(
+        F.col("id").alias("centre_id"), fold(F.trim("name")).alias("centre")
+    )
     first_key = F.element_at(F.map_keys(F.from_json("analytic_distribution", "map<string,double>")), 1)
-    ids = lines.select("id", "write_date", "move_id", "account_id", "journal_id", F.posexplode(F.split(first_key, ",")).alias("pos", "raw"))
-    from_dist = (
-        ids.withColumn("_cc", F.trim("raw").try_cast("bigint")).join(F.broadcast(centres), "_cc")
-        .groupBy("id", "write_date").agg(F.max_by("_cc", "pos").alias("dist_centre"))
+    # Few distinct keys name the centres of all lines.
+    keys = lines.select(first_key.alias("first_key")).filter("first_key IS NOT NULL").distinct()
+    named = keys.select("first_key", F.posexplode(F.split("first_key", ",")).alias("pos", "raw")).withColumn(
+        "centre_id", F.trim("raw").try_cast("bigint")
+    ).join(centres, "centre_id").groupBy("first_key").agg(
+        F.max_by("centre_id", "pos").alias("dist_centre"), F.max_by("centre", "pos").alias("dist_name")
     )
     numbers = moves.groupBy(F.col("id").alias("move_id")).agg(F.max_by("number", "write_date").alias("number"))
-    x = lines.select("id", "write_date", "move_id", "account_id", "journal_id").join(from_dist, ["id", "write_date"], "left").join(numbers, "move_id", "left")
-    centre = F.col("dist_centre")
-    applied = F.lit(None).cast("string")
-    for kind, match, value, mode in rules:
-        if kind == "account":
-            cond = F.col("account_id").cast("string").startswith(match)
-        elif kind == "journal":
-            cond = F.col("journal_id").cast("string") == match
-        else:
-            cond = F.coalesce(F.col("number").startswith(match), F.lit(False))
-        if mode == "overwrite":
-            centre = F.when(cond, F.lit(value).cast("bigint")).otherwise(centre)
-        elif mode == "fill":
-            centre = F.when(cond & centre.isNull(), F.lit(value).cast("bigint")).otherwise(centre)
-        applied = F.when(cond & applied.isNull(), F.lit(f"{kind}:{match}")).otherwise(applied)
-    return x.select("id", "write_date", "dist_centre", centre.alias("cost_centre_id"), applied.alias("rule"))
+    codes = accounts.select(F.col("id").alias("account_id"), "code")
+    x = (
+        lines.select("id", "write_date", "move_id", "account_id", "journal_id", "partner_id", first_key.alias("first_key"))
+        .join(named, "first_key", "left").join(numbers, "move_id", "left").join(codes, "account_id", "left")
+    )
+    tests = {
+        "account": lambda m: starts_with_any("code", m),
+        "document": lambda m: starts_with_any("number", m),
+        "journal": lambda m: F.coalesce(F.col("journal_id").isin(*m), F.lit(False)),
+        "contact": lambda m: F.coalesce(F.col("partner_id").isin(*m), F.lit(False)),
+    }
+    x = x.withColumn("centre", F.col("dist_name")).withColumn("rule", F.lit(None).cast("string"))
+    for kind, matches, centre, mode in rules:
+        applies = tests[kind](matches) & (F.lit(mode == "overwrite") | F.col("centre").isNull())
+        x = x.withColumns({
+            "centre": F.when(applies, centre).otherwise(F.col("centre")),
+            "rule": F.when(applies, f"{kind}:{','.join(map(str, matches))}").otherwise(F.col("rule")),
+        })
+    concept = F.coalesce(*[
+        F.when(starts_with_any("code", (prefix,)) & (F.lit(centre is None) | (F.col("centre") == centre)), concept)
+        for prefix, centre, concept in concepts
+    ]) if concepts else F.lit(None).cast("string")
+    ids = centres.groupBy("centre").agg(F.min("centre_id").alias("named_id"))
+    return x.join(ids, "centre", "left").select(
+        "id", "write_date", "dist_centre", F.when(F.col("centre") == F.col("dist_name"), F.col("dist_centre")).otherwise(F.col("named_id")).alias("cost_centre_id"),
+        "rule", concept.alias("concept"),
+    )
 
 
 def key_account_scorecard(sales: DataFrame, budget_text: DataFrame, partners: DataFrame, products: DataFrame,
                           kits: DataFrame, key_accounts: list[int], as_of: dt.date, commercial: tuple[str, ...]) -> DataFrame:
     """Per key account: month-to-date attainment and distinct products bought over the non-kit portfolio.
 
-    The owner is the budget's executive for that customer; an owner row
-    sums its accounts (ratios recomputed).
+    The owner is the budget's executive for that customer. An owner row sums
+    its accounts' money and counts each product once, however many accounts buy it.
     """
     month = as_of.replace(day=1)
     names = partners.filter(F.col("id").isin(key_accounts)).select(F.col("id").alias("partner_id"), F.upper(F.trim("name")).alias("customer_key"))
@@ -300,10 +339,14 @@ def key_account_scorecard(sales: DataFrame, budget_text: DataFrame, partners: Da
         "owner", "partner_id", F.coalesce("sales", F.lit(0)).cast("decimal(18,4)").alias("sales"),
         F.col("budget").cast("decimal(18,4)").alias("budget"), F.coalesce("products", F.lit(0)).alias("products"), "portfolio",
     )
+    owned = now.join(base.select("partner_id", "owner"), "partner_id").groupBy(F.col("owner").alias("_owner")).agg(
+        F.countDistinct("component_id").alias("products")
+    )
     owners = base.groupBy("owner").agg(
         F.lit(None).cast("bigint").alias("partner_id"), F.sum("sales").cast("decimal(18,4)").alias("sales"),
-        F.sum("budget").cast("decimal(18,4)").alias("budget"), F.sum("products").alias("products"), F.first("portfolio").alias("portfolio"),
+        F.sum("budget").cast("decimal(18,4)").alias("budget"), F.first("portfolio").alias("portfolio"),
     )
+    owners = owners.join(owned, owners["owner"].eqNullSafe(owned["_owner"]), "left").drop("_owner").withColumn("products", F.coalesce("products", F.lit(0)))
     rows = base.withColumn("level", F.lit("account")).unionByName(owners.withColumn("level", F.lit("owner")))
     return rows.select(
         "level", "owner", "partner_id", "sales", "budget",
@@ -326,17 +369,13 @@ def fill_invoice_headers(ledger: DataFrame, moves: DataFrame) -> DataFrame:
     return lines.join(heads, "move_id", "left").join(totals, "move_id", "left")
 
 
-def backfill_line_columns(ledger_roles: DataFrame, taxes: DataFrame, partner_dim: DataFrame, company_currency: str = "COP") -> DataFrame:
-    """Update-only patch of loaded ledger rows: analytic customer, tax total, currency where missing, partner type."""
-    return (
-        ledger_roles.select("line_id", "move_id", "partner_id", "currency", F.col("customer").alias("analytic_customer"))
-        .join(taxes.select("move_id", F.col("total").alias("tax_total")), "move_id", "left")
-        .join(partner_dim.select("partner_id", F.col("partner_type").alias("partner_type")), "partner_id", "left")
-        .select(
-            "line_id", "analytic_customer", "tax_total",
-            F.coalesce("currency", F.lit(company_currency)).alias("currency"),
-            F.col("currency").isNull().alias("currency_filled"), "partner_type",
-        )
+def backfill_line_columns(ledger_roles: DataFrame, partner_dim: DataFrame, company_currency: str = "COP") -> DataFrame:
+    """Update-only patch of loaded ledger rows: analytic customer, the line's total with tax, currency where missing, partner type."""
+    return ledger_roles.select("line_id", "partner_id", "currency", "total", F.col("customer").alias("analytic_customer")).join(
+        partner_dim.select("partner_id", "partner_type"), "partner_id", "left"
+    ).select(
+        "line_id", "analytic_customer", F.col("total").alias("tax_total"), F.coalesce("currency", F.lit(company_currency)).alias("currency"),
+        F.col("currency").isNull().alias("currency_filled"), "partner_type",
     )
 
 
