@@ -132,11 +132,10 @@ def _ids_by_rank(spark: SparkSession, path: str) -> np.ndarray:
 def _frequencies(encoded: DataFrame, width: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"].to_pylist():
-                more = np.bincount(np.frombuffer(ids, width), minlength=len(uses))
-                more[: len(uses)] += uses
-                uses = more
+        for batch in in_parts(batches, "ids"):
+            more = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), width), minlength=len(uses))
+            more[: len(uses)] += uses
+            uses = more
         ids = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(uses[ids], pa.int64())], ["id", "uses"])
 
