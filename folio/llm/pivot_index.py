@@ -144,7 +144,10 @@ def _compare(filed: DataFrame, cosine: float) -> DataFrame:
 
 
 def _shared_pivots(left: pd.Series, right: pd.Series, pivot: int) -> np.ndarray:
-    """Pairs that share enough pivots, ``pivot`` being the first of them: so each pair counts in one list only."""
+    """Pairs that share enough pivots, ``pivot`` being the first of them: so each pair counts in one list only.
+
+    Where there are fewer than ``SHARED`` pivots in all, sharing each of them is enough.
+    """
     sides = []
     for side in (left, right):
         uses = np.zeros((len(side), MOST_PIVOTS), np.float32)
@@ -152,7 +155,7 @@ def _shared_pivots(left: pd.Series, right: pd.Series, pivot: int) -> np.ndarray:
         sides.append(uses)
     x, y = (side[:, (sides[0].any(axis=0)) & (sides[1].any(axis=0))] for side in sides)
     first = (sides[0][:, :pivot] @ sides[1][:, :pivot].T) == 0
-    return first & (x @ y.T >= SHARED)
+    return first & (x @ y.T >= min(SHARED, len(left.iloc[0])))
 
 
 def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -105,3 +105,9 @@ def test_vectors_link_by_label_and_cosine(spark):
     assert all(r.n_links <= links[i] for i, r in got.items())
     assert sum(r.n_links for r in got.values()) >= 0.9 * sum(links.values()) > 0
     assert len(got) == len(rows) and all(r.kept == (r.component_id == i) for i, r in got.items())
+
+
+def test_two_equal_vectors_link(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 1, True), (2, 1, 1, False)]
