@@ -1,7 +1,9 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-Reference vectors, the pivots, are drawn from the data. Each vector is described
-by the pivots nearest to it, and filed under them in inverted lists. Vectors
+Reference vectors, the pivots, are drawn from the data, well apart from each
+other: among pivots that are almost equal, which ones are nearest would be
+chance. Each vector is described by the pivots nearest to it, and filed under
+them in inverted lists. Vectors
 that share enough pivots are candidates, and their cosine decides. Alike vectors
 have almost the same nearest pivots, so few links are missed. Long lists are
 split into blocks which are compared block by block, so one crowded region of
@@ -21,8 +23,11 @@ from pyspark.sql import functions as F
 from folio.llm.components import connected_components
 from folio.plans.storage import materialize
 
-#: Pivots for n vectors: their root, within these bounds.
+#: Pivots for n vectors: their root, within these bounds; fewer if the vectors drawn are close to each other.
 FEWEST_PIVOTS, MOST_PIVOTS = 64, 1024
+#: Vectors drawn for each pivot wanted, and the cosine from which on two of them are too close for both to be pivots.
+DRAWN = 4
+CLOSE = 0.9
 #: Nearest pivots that describe a vector, and how many of them candidates share.
 NEAREST = 8
 SHARED = 3
@@ -79,14 +84,14 @@ def _file(good: DataFrame) -> DataFrame:
     """Each vector with unit length and its nearest pivots, in ascending order of their numbers."""
     count = good.count()
     pivots = min(MOST_PIVOTS, max(FEWEST_PIVOTS, int(count**0.5)))
-    drawn = [r[0] for r in good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()]
+    drawn = [r[0] for r in good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(DRAWN * pivots).select("vector").collect()]
     width = max(map(len, drawn), default=1)
-    reference = np.zeros((len(drawn), width))
+    units = np.zeros((len(drawn), width))
     for i, vector in enumerate(drawn):
-        reference[i, : len(vector)] = vector
-        reference[i] /= np.abs(reference[i]).max()
-        reference[i] /= np.linalg.norm(reference[i])
-    shared = good.sparkSession.sparkContext.broadcast(reference)
+        units[i, : len(vector)] = vector
+        units[i] /= np.abs(units[i]).max()
+        units[i] /= np.linalg.norm(units[i])
+    shared = good.sparkSession.sparkContext.broadcast(_apart(units, pivots))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = shared.value
@@ -109,6 +114,18 @@ def _file(good: DataFrame) -> DataFrame:
     return good.mapInArrow(describe, _FILED)
 
 
+def _apart(units: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of the vectors, each the farthest from those before it, until all others are close to one."""
+    chosen = [0] if len(units) else []
+    closest = np.full(len(units), -1.0)
+    while chosen and len(chosen) < most:
+        closest = np.maximum(closest, units @ units[chosen[-1]])
+        if closest.min() >= CLOSE:
+            break
+        chosen.append(int(closest.argmin()))
+    return units[chosen]
+
+
 def _compare(filed: DataFrame, cosine: float) -> DataFrame:
     """Per list and block: links of each vector, and a smaller id it is connected to."""
     # Two vectors that share SHARED of NEAREST pivots also share one of the first NEAREST - SHARED + 1.

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from folio.llm.components import connected_components
@@ -111,3 +112,16 @@ def test_two_equal_vectors_link(spark):
     rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0)]
     got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert sorted(tuple(r) for r in got) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
+def test_links_among_many_near_copies_of_one_vector(spark):
+    rng = np.random.default_rng(7)
+    others, copies = rng.normal(size=(4000, 64)), rng.normal(size=64) + rng.normal(size=(2000, 64)) * 0.1
+    vectors = np.concatenate([others, copies])
+    got = near_vectors(spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int"))
+    found = {r.vec_id: r for r in got.collect()}
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (vectors @ vectors.T >= 0.98).sum(axis=1) - 1
+    assert all(r.n_links <= links[i] for i, r in found.items())
+    assert sum(r.n_links for r in found.values()) >= 0.9 * links.sum() > 0
+    assert {found[i].component_id for i in np.flatnonzero(links)} == {4000}
