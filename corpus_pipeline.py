@@ -38,8 +38,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"), decode=False).drop("decoded")
+    """Token ids of every document of the mix, and the text they decode to."""
+    return encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

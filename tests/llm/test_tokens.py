@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import tokenized_documents
 from folio.llm.chunk_encoding import encode_and_decode
 from folio.llm.token_cache import count_tokens
 from folio.llm.token_files import pack, read_tokens, unpack, write_tokens
@@ -74,3 +75,10 @@ def test_empty_tables(spark):
     write_tokens(empty, path, f"{folder}/files")
     assert read_tokens(spark, f"{folder}/files").count() == encode_and_decode(empty, path).count() == 0
     assert count_tokens(empty, path, f"{folder}/cache").count() == 0
+
+
+def test_the_corpus_keeps_ids_and_decoded_texts(spark, docs):
+    _, tokenizer, ids = library("word_bpe_49k.json")
+    for row in tokenized_documents(spark, docs, "").collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == ids[row.doc_id]
+        assert row.decoded == tokenizer.decode(ids[row.doc_id], skip_special_tokens=False)
