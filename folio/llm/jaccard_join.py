@@ -282,15 +282,20 @@ def _linked(rows: DataFrame, pairs: DataFrame, words: int, similarity: int) -> D
 def keep_one_each(docs: DataFrame, words: int = 5, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest id stays, with all its columns.
 
-    Rows without id stay. Of rows that repeat an id, one stays.
+    Rows without id stay. Rows that repeat an id are compared as rows: those with different texts all stay.
     """
-    groups = materialize(near_duplicates(docs, words, similarity, id_col, text_col).where("doc_id is not null"), "groups")
-    twice = groups.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
-    dropped = materialize(groups.where("doc_id <> component_id").select("doc_id").union(twice).distinct(), "dropped")
-    side = dropped.select(F.col("doc_id").alias("_dropped"))
+    # A key of each id and text, as an id alone may stand for several texts.
+    key = F.when(docs[id_col].isNotNull(), F.xxhash64(docs[id_col].cast("long"), docs[text_col].cast("string")))
+    keyed = docs.withColumn("_row", key)
+    ids = keyed.where("_row is not null").groupBy("_row").agg(F.min(F.col(id_col).cast("long")).alias("id"), F.count("*").alias("rows"))
+    groups = near_duplicates(keyed, words, similarity, "_row", text_col).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    groups = materialize(groups.join(ids, "_row"), "groups")
+    heads = groups.groupBy("component_id").agg(F.min(F.struct("id", "_row", "rows")).alias("head")).select("head.*")
+    heads = materialize(heads.select("_row", "rows"), "heads")
+    twice = heads.where("rows > 1").select("_row")
+    dropped = materialize(groups.select("_row").join(heads.where("rows = 1"), "_row", "left_anti"), "dropped")
     few = dropped.count() <= BROADCAST_IDS
-    kept = docs.join(F.broadcast(side) if few else side, docs[id_col] == F.col("_dropped"), "left_anti")
-    if twice.isEmpty():
-        return kept
-    heads = groups.where("doc_id = component_id").join(twice, "doc_id").select(F.col("doc_id").alias("_head")).distinct()
-    return kept.union(docs.join(heads, docs[id_col] == F.col("_head"), "left_semi").dropDuplicates([id_col]))
+    kept = keyed.join(F.broadcast(dropped) if few else dropped, "_row", "left_anti")
+    if not twice.isEmpty():
+        kept = kept.unionByName(keyed.join(twice, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*docs.columns)

@@ -69,7 +69,10 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
     kept = keep_one_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None"]
+    assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == [
+        ("1", "a b c d e f"), ("1", "g h i j k l"), ("3", ""), ("None", "a b c d e f"),
+    ]
+    assert sorted(str(r.doc_id) for r in keep_one_each(docs.union(docs)).collect()) == ["1", "1", "3", "None", "None"]
 
 
 def test_empty_table(spark):
