@@ -72,7 +72,7 @@ def _balance(sizes: DataFrame, targets: dict[str | None, float]) -> dict[str | N
 
 def _round(group: pd.DataFrame) -> pd.DataFrame:
     """Whole copies of the documents of a group. Large ones come first; each takes the copy that brings the sum closest."""
-    group = group.sort_values(["size", "order", "doc_id"], ascending=[False, True, True])
+    group = group.sort_values(["size", "order", "doc_id", "row"], ascending=[False, True, True, True])
     copies, owed = [], 0.0
     for size, rate in zip(group["size"].tolist(), group["rate"].tolist(), strict=True):
         whole = math.floor(rate + 1e-6)
@@ -80,7 +80,7 @@ def _round(group: pd.DataFrame) -> pd.DataFrame:
         more = int(whole < MOST_COPIES and size > 0 and owed >= size / 2)
         owed -= more * size
         copies.append(whole + more)
-    return group.assign(copies=copies)[["doc_id", "source", "size", "copies"]]
+    return group.assign(copies=copies)[["doc_id", "row", "source", "size", "copies"]]
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -92,8 +92,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words takes nothing from a target and gets its source's rate rounded down.
     The same input always gives the same copies.
     """
+    return _plan(docs, F.lit(0), id_col, text_col, source_col).drop("row")
+
+
+def _plan(docs: DataFrame, row: Column, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """What ``mix_sources`` returns, and ``row``, a number that tells rows with the same id apart."""
     size = F.size(words_of(docs[text_col].cast("string"))).cast("long").alias("size")
-    sizes = materialize(docs.select(id_of(docs, id_col), docs[source_col].cast("string").alias("source"), size), "sizes")
+    sizes = materialize(docs.select(id_of(docs, id_col), row.cast("long").alias("row"), docs[source_col].cast("string").alias("source"), size), "sizes")
     totals = {r[0]: (r[1], r[2]) for r in sizes.groupBy("source").agg(F.sum("size"), F.count("*")).collect()}
     source_size = {name: total for name, (total, _) in totals.items()}
     targets = source_targets(source_size)
@@ -101,9 +106,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     groups = _by_source({name: -(-n // GROUP_ROWS) for name, (_, n) in totals.items()}).cast("long")
     order = F.xxhash64("doc_id")
     rated = sizes.withColumns({"order": order, "rate": _by_source(rates), "part": F.pmod(order, F.greatest(groups, F.lit(1)))})
-    rounded = rated.groupBy("source", "part").applyInPandas(_round, "doc_id long, source string, size long, copies long")
+    rounded = rated.groupBy("source", "part").applyInPandas(_round, "doc_id long, row long, source string, size long, copies long")
     return rounded.select(
         "doc_id",
+        "row",
         "size",
         _by_source(source_size).cast("long").alias("source_size"),
         _by_source(targets).alias("target"),
@@ -115,11 +121,21 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: each document as often as ``mix_sources`` says, with all its columns.
 
-    Rows that repeat an id, and rows without one, all get the most copies that any of them was given.
+    Rows equal in id, source and text share their copies evenly; one of them is repeated for what is left over.
     """
-    plan = mix_sources(docs, id_col, text_col, source_col).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    plan = materialize(plan.where("_copies > 0").withColumnRenamed("doc_id", "_planned"), "copies")
+    doc_id, source, text = docs[id_col].cast("long"), docs[source_col].cast("string"), docs[text_col].cast("string")
+    row = F.xxhash64(doc_id, source, text, doc_id.isNull(), source.isNull())
+    plan = _plan(docs, row, id_col, text_col, source_col).groupBy(F.col("row").alias("_row"))
+    plan = plan.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
+    plan = materialize(plan.selectExpr("_row", "copies div rows as _copies", "copies % rows as _over"), "copies")
+    keyed = docs.withColumn("_row", row)
+
+    def repeated(rows: DataFrame, count: str) -> DataFrame:
+        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count).cast("int")))).select(*docs.columns)
+
+    even, over = plan.where("_copies > 0").drop("_over"), plan.where("_over > 0").drop("_copies")
     few = plan.count() <= BROADCAST_IDS
-    joined = docs.join(F.broadcast(plan) if few else plan, docs[id_col].eqNullSafe(F.col("_planned")))
-    copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return copies.select(*(docs[c] for c in docs.columns))
+    mixed = repeated(keyed.join(F.broadcast(even) if few else even, "_row"), "_copies")
+    if over.isEmpty():
+        return mixed
+    return mixed.unionByName(repeated(keyed.join(over, "_row").dropDuplicates(["_row"]), "_over"))

@@ -147,3 +147,13 @@ def test_without_labels_everything_stays(spark, corpus):
     assert score_quality(docs, None).where("kept and score is null").count() == docs.count()
     assert score_toxicity(docs, train_toxicity(docs, labels.limit(0))).where("score between 0 and 0.3").count() == docs.count()
     assert score_toxicity(docs.limit(0), train_toxicity(docs.limit(0), labels)).count() == 0
+
+
+def test_mix_reaches_targets_without_ids(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice([None, 1]), f"{i % 150} " * 10, "a" if i < 100 else "b", "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    words = Counter()
+    for r in repeat_documents(docs).collect():
+        words[r.source] += len(r.text.split())
+    assert words == pytest.approx(source_targets({"a": 1000, "b": 5000}), abs=10)
