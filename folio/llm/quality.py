@@ -155,15 +155,15 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fit on documents (``doc_id``, ``text``, ``source``, ``lang``) and labels (``doc_id``, ``quality`` 0 or 1).
 
     Uses up to LABELLED_DOCS labelled and POOL_DOCS other documents, chosen by a
-    hash of their id; only their features reach the driver. Null labels count as
+    hash of their id; only their features reach the driver. Labelled documents
+    beyond the first serve as others, without their labels. Null labels count as
     none, null texts as empty.
     """
     rows = docs.select(*(docs[c] for c in _COLUMNS)).where("doc_id is not null")
     marked = labels.select(F.col("doc_id").alias("of"), F.col("quality").cast("double").alias("truth")).dropna()
     order = F.xxhash64("of")
     chosen = marked.orderBy(order, "truth").limit(LABELLED_DOCS)
-    others = rows.select(F.col("doc_id").alias("of")).orderBy(order).limit(POOL_DOCS + LABELLED_DOCS)
-    others = others.join(marked, "of", "left_anti").orderBy(order).limit(POOL_DOCS).withColumn("truth", F.lit(float("nan")))
+    others = rows.select(F.col("doc_id").alias("of")).join(F.broadcast(chosen), "of", "left_anti").orderBy(order).limit(POOL_DOCS).withColumn("truth", F.lit(float("nan")))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):

@@ -1,5 +1,6 @@
 """Classifiers, rules, personal data and mixing on small made-up rows."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from folio.llm import quality
 from folio.llm.host_rules import host_quality
 from folio.llm.mixing import mix_sources, repeat_documents, source_targets
 from folio.llm.personal_data import CERTAIN, find_personal_data, mask_personal_data
@@ -157,3 +159,13 @@ def test_mix_reaches_targets_without_ids(spark):
     for r in repeat_documents(docs).collect():
         words[r.source] += len(r.text.split())
     assert words == pytest.approx(source_targets({"a": 1000, "b": 5000}), abs=10)
+
+
+def test_labelled_documents_fill_the_pool(spark, corpus, monkeypatch):
+    docs, labels = corpus
+    seen = []
+    monkeypatch.setattr(quality, "LABELLED_DOCS", 200)
+    monkeypatch.setattr(quality, "POOL_DOCS", 100)
+    monkeypatch.setattr(quality, "co_train", lambda views, truth: seen.extend(truth))
+    quality.train_quality(docs, labels)
+    assert sum(map(math.isnan, seen)) == 100
