@@ -1,6 +1,6 @@
 """The corpus operators applied to landed tables, one function of (spark, root) each.
 
-``root`` holds documents, labels and embeddings as Parquet. Tokenizer files come
+``root`` holds documents, labels, embeddings and benchmark items as Parquet. Tokenizer files come
 from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -18,6 +18,8 @@ from folio.llm.mixing import mix_sources
 from folio.llm.personal_data import CERTAIN, find_personal_data
 from folio.llm.pivot_index import near_vectors
 from folio.llm.quality import score_quality, train_quality
+from folio.llm.ranked_search import search
+from folio.llm.repeats import remove_repeats
 from folio.llm.token_cache import count_tokens
 from folio.llm.token_files import read_tokens, write_tokens
 from folio.llm.toxicity import score_toxicity, train_toxicity
@@ -111,3 +113,16 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def rule_quality(spark: SparkSession, root: str) -> DataFrame:
     """Rule measures of each document and whether it and its source pass."""
     return host_quality(table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that also occur elsewhere."""
+    cut = remove_repeats(table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents closest in wording to each benchmark item: the first place to look for leaked items."""
+    return search(table(spark, root, "documents"), table(spark, root, "benchmark"), k=20)
