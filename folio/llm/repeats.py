@@ -38,18 +38,23 @@ GRAM = 64
 GROUP = 50_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
-_ANCHORS = "key binary, at int, anchor long"
+_ANCHORS = "key binary, at int, anchor long, first int, last int"
 _AROUND = "anchor long, busy boolean, key binary, at int, before binary, after binary"
 _SPANS = "key binary, first int, last int"
 
 
-def anchors(text: bytes, size: int) -> np.ndarray:
-    """Places chosen in every window of ``size`` bytes by its content: the first of the smallest hashes of 8 bytes."""
+def anchors(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places chosen in every window of ``size`` bytes by its content, and for each the first and last window that chose it.
+
+    A window takes the smallest hash of 8 bytes. Where those bytes occur several
+    times, it takes the first place that they don't follow again within ``GRAM``
+    bytes, so all windows over the end of a word said over and over agree on one.
+    """
     if len(text) < size:
-        return np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     width = size - GRAM + 1
-    grams = np.ndarray((len(text) - GRAM + 1,), "<u8", text, strides=(1,))
-    hashes = ((grams * _PRIME) >> np.uint64(32)).astype(np.uint32)
+    grams = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+    hashes = ((grams[: len(text) - GRAM + 1] * _PRIME) >> np.uint64(32)).astype(np.uint32)
     hashes ^= hashes >> np.uint32(15)
     hashes *= np.uint32(0x85EBCA6B)
     # Smallest hash of each window, from running minima of blocks as wide as a window.
@@ -60,12 +65,31 @@ def anchors(text: bytes, size: int) -> np.ndarray:
     since = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
     windows = len(hashes) - width + 1
     smallest = np.minimum(since[:windows], until[width - 1 : width - 1 + windows])
-    # The choice can only change where the smallest hash does, or where it has just left the window.
-    changed = np.concatenate([[True], (smallest[1:] != smallest[:-1]) | (hashes[: windows - 1] == smallest[:-1])])
+    # The choice can only change where the smallest hash does, or where a place with it enters or leaves the window.
+    before = smallest[:-1]
+    changed = (smallest[1:] != before) | (hashes[: windows - 1] == before) | (hashes[width:] == before)
+    starts = np.concatenate([[0], np.flatnonzero(changed) + 1])
     views = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    starts = np.flatnonzero(changed)
-    chosen = [part + views[part].argmin(axis=1) for part in np.split(starts, range(4096, len(starts), 4096))]
-    return np.unique(np.concatenate(chosen))
+    chosen = np.concatenate([_choose(grams, views, smallest, part) for part in np.split(starts, range(2048, len(starts), 2048))])
+    ends = np.append(starts[1:], windows) - 1
+    order = np.argsort(chosen, kind="stable")
+    places, cuts = np.unique(chosen[order], return_index=True)
+    return places, np.minimum.reduceat(starts[order], cuts), np.maximum.reduceat(ends[order], cuts)
+
+
+def _choose(grams: np.ndarray, views: np.ndarray, smallest: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The place that each of the windows at ``starts`` takes."""
+    equal = views[starts] == smallest[starts, None]
+    chosen = starts + equal.argmax(axis=1)
+    several = np.flatnonzero(np.count_nonzero(equal, axis=1) > 1)
+    if len(several):
+        rows, columns = np.nonzero(equal[several])
+        places, back = np.unique(starts[several][rows] + columns, return_inverse=True)
+        near = places[:, None] + np.arange(1, GRAM - 7)
+        followed = (grams[near] == grams[places, None]).any(axis=1)[back]
+        best = np.minimum.reduceat(columns + followed * views.shape[1], np.searchsorted(rows, np.arange(len(several))))
+        chosen[several] = starts[several] + best % views.shape[1]
+    return chosen
 
 
 def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
@@ -76,25 +100,16 @@ def repeated_spans(docs: DataFrame, size: int = 400) -> DataFrame:
     ``spans``, in order and apart from each other, for texts with any.
     """
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            texts = text_bytes(batch["text"])
-            places = [anchors(t, size) for t in texts]
-            hashes = [_gram_hashes(t, p) for t, p in zip(texts, places, strict=True)]
-            counts = [len(p) for p in places]
-            keys = batch["key"].take(pa.array(np.repeat(np.arange(len(texts)), counts)))
-            columns = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (places, hashes))
-            at, anchor = columns
-            yield pa.RecordBatch.from_arrays([keys, pa.array(at.astype(np.int32)), pa.array(anchor.view(np.int64))], ["key", "at", "anchor"])
-
-    placed = materialize(docs.select("key", "text").mapInArrow(place, _ANCHORS), "anchors")
+    placed = materialize(docs.select("key", "text").mapInArrow(_place(size), _ANCHORS), "anchors")
+    # Rows without anchor are spans that repeat within their text.
+    within, placed = placed.where("anchor is null"), placed.where("anchor is not null")
     groups = materialize(placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").withColumn("busy", F.col("n") > GROUP), "groups")
     shared = join_uneven(placed, groups, ["anchor"]).distinct()
-    wanted = materialize(shared.groupBy("key").agg(F.collect_list(F.struct("at", "anchor", "busy")).alias("places")), "wanted")
+    wanted = materialize(shared.groupBy("key").agg(F.collect_list(F.struct("at", "anchor", "busy", "first", "last")).alias("places")), "wanted")
     around = materialize(docs.select("key", "text").join(wanted, "key").mapInArrow(_around(size), _AROUND), "around")
 
     few = around.where("not busy").drop("busy").repartition("anchor").sortWithinPartitions("anchor")
-    spans = few.mapInArrow(_compare(size), _SPANS)
+    spans = few.mapInArrow(_compare(size), _SPANS).unionByName(within.select("key", "first", "last"))
     if not groups.where("busy").isEmpty():
         spans = spans.unionByName(_halve(around.where("busy").drop("busy"), size))
 
@@ -138,6 +153,43 @@ def remove_repeats(docs: DataFrame, size: int = 400, id_col: str = "doc_id", tex
     return cut_texts.withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>")))
 
 
+def _place(size: int):
+    """The anchors of each text, with the bytes from ``first`` to ``last`` that matter around them.
+
+    Anchors of one text with equal surroundings are repeats already. They give
+    spans, and only one of them is left to be compared with other texts.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            rows, counts = [], []
+            for text in text_bytes(batch["text"]):
+                at, first, last = anchors(text, size)
+                last = last + size
+                anchor = _gram_hashes(text, at)
+                _, back, uses = np.unique(anchor, return_inverse=True, return_counts=True)
+                again, spans, seen = np.zeros(len(at), bool), [], {}
+                for i in np.flatnonzero(uses[back] > 1).tolist():
+                    a, b = int(first[i]), int(last[i])
+                    one = seen.setdefault((int(at[i]) - a, text[a:b]), i)
+                    if one != i:
+                        again[i] = True
+                        spans += ((int(first[one]), int(last[one])), (a, b))
+                spans = np.array(_joined(np.array(spans)) if spans else np.zeros((0, 2)), np.int64)
+                kept = ~again
+                none = np.zeros(len(spans), np.int64)
+                rows.append((np.append(at[kept], none), np.append(anchor[kept].view(np.int64), none),
+                             np.append(first[kept], spans[:, 0]), np.append(last[kept], spans[:, 1]), np.repeat([False, True], [kept.sum(), len(spans)])))
+                counts.append(int(kept.sum()) + len(spans))
+            if rows:
+                at, anchor, first, last, settled = map(np.concatenate, zip(*rows, strict=True))
+                keys = batch["key"].take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+                columns = [pa.array(at, pa.int32()), pa.array(anchor, pa.int64(), mask=settled), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
+                yield pa.RecordBatch.from_arrays([keys, *columns], ["key", "at", "anchor", "first", "last"])
+
+    return place
+
+
 def _gram_hashes(text: bytes, places: np.ndarray) -> np.ndarray:
     """Hash of the GRAM bytes at each place."""
     hashes = np.zeros(len(places), np.uint64)
@@ -150,7 +202,7 @@ def _gram_hashes(text: bytes, places: np.ndarray) -> np.ndarray:
 
 
 def _around(size: int):
-    """The bytes on both sides of each anchor that a string of ``size`` bytes over it can have."""
+    """The bytes on both sides of each anchor."""
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, size=1 << 20):
@@ -158,7 +210,7 @@ def _around(size: int):
             for key, text, places in zip(batch["key"].to_pylist(), text_bytes(batch["text"]), batch["places"].to_pylist(), strict=True):
                 for p in places:
                     at = p["at"]
-                    found.append((p["anchor"], p["busy"], key, at, text[max(0, at - size + GRAM) : at], text[at : at + size]))
+                    found.append((p["anchor"], p["busy"], key, at, text[p["first"] : at], text[at : p["last"]]))
                     if len(found) == 4096:
                         yield _batch(found, _AROUND)
                         found = []

@@ -55,9 +55,12 @@ def test_rows_without_or_with_repeated_ids(spark):
 
 def test_equal_windows_choose_equal_anchors():
     rng = random.Random(2)
-    text = bytes(rng.choices(b"ab", k=3000))
-    places = set(repeats.anchors(text, 100).tolist())
-    moved = {p - 500 for p in places}
-    for start in range(500, 2900):
-        assert any(start <= p <= start + 36 for p in places)
-    assert set(repeats.anchors(text[500:700], 100).tolist()) <= moved
+    for text in (bytes(rng.choices(b"ab", k=3000)), b"x" * 900 + bytes(rng.choices(b"abc", k=500)) + b"word " * 300):
+        chosen = {}
+        for place, first, last in zip(*repeats.anchors(text, 100), strict=True):
+            for start in range(first, last + 1):
+                chosen.setdefault(text[start : start + 100], set()).add(int(place) - start)
+        windows = {text[i : i + 100] for i in range(len(text) - 99)}
+        assert windows == set(chosen)
+        alone = {w: repeats.anchors(w, 100)[0].tolist() for w in windows}
+        assert all(set(alone[w]) <= offsets for w, offsets in chosen.items())
