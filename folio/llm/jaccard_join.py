@@ -148,7 +148,7 @@ def _token_maps(rows: DataFrame, words: int, total: int):
     group_bits = min(MAP_BITS - 3, max(5, int(total // GROUP_TOKENS).bit_length()))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches, size=16 << 20):
+        for batch in in_parts(batches):
             sets = list(shingle_sets(text_bytes(batch["text"]), words))
             tokens = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
             cuts = np.searchsorted(tokens, np.arange(1, 1 << group_bits, dtype=np.uint64) << np.uint64(64 - group_bits))
@@ -171,7 +171,8 @@ def _token_maps(rows: DataFrame, words: int, total: int):
         return pa.table({"part": table["part"][:1], "shared": pa.array(maps[:1], pa.binary()), "frequent": pa.array(maps[1:], pa.binary())})
 
     dealt = rows.mapInArrow(deal, "part int, tokens binary")
-    parts = dealt.groupBy("part").applyInArrow(count, "part int, shared binary, frequent binary")
+    # Written first, so that the parts are counted side by side and the driver only reads maps.
+    parts = materialize(dealt.groupBy("part").applyInArrow(count, "part int, shared binary, frequent binary"), "maps")
     maps = np.zeros((2, 1 << (MAP_BITS - 3)), np.uint8)
     width = 1 << (MAP_BITS - group_bits - 3)
     for part, shared, frequent in parts.toLocalIterator():
@@ -286,16 +287,17 @@ def keep_one_each(docs: DataFrame, words: int = 5, similarity: int = 80, id_col:
     """
     # A key of each id and text, as an id alone may stand for several texts.
     key = F.when(docs[id_col].isNotNull(), F.xxhash64(docs[id_col].cast("long"), docs[text_col].cast("string")))
-    keyed = docs.withColumn("_row", key)
-    ids = keyed.where("_row is not null").groupBy("_row").agg(F.min(F.col(id_col).cast("long")).alias("id"), F.count("*").alias("rows"))
-    groups = near_duplicates(keyed, words, similarity, "_row", text_col).select(F.col("doc_id").alias("_row"), "component_id").distinct()
-    groups = materialize(groups.join(ids, "_row"), "groups")
-    heads = groups.groupBy("component_id").agg(F.min(F.struct("id", "_row", "rows")).alias("head")).select("head.*")
-    heads = materialize(heads.select("_row", "rows"), "heads")
-    twice = heads.where("rows > 1").select("_row")
-    dropped = materialize(groups.select("_row").join(heads.where("rows = 1"), "_row", "left_anti"), "dropped")
+    # Rows travel as one column, so that theirs can have any names.
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), key.alias("key"), docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
+    ids = keyed.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
+    groups = near_duplicates(keyed.select("key", "text"), words, similarity, "key").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    groups = materialize(groups.join(ids, "key"), "groups")
+    heads = groups.groupBy("component_id").agg(F.min(F.struct("id", "key", "rows")).alias("head")).select("head.*")
+    heads = materialize(heads.select("key", "rows"), "heads")
+    twice = heads.where("rows > 1").select("key")
+    dropped = materialize(groups.select("key").join(heads.where("rows = 1"), "key", "left_anti"), "dropped")
     few = dropped.count() <= BROADCAST_IDS
-    kept = keyed.join(F.broadcast(dropped) if few else dropped, "_row", "left_anti")
+    kept = keyed.select("key", "row").join(F.broadcast(dropped) if few else dropped, "key", "left_anti")
     if not twice.isEmpty():
-        kept = kept.unionByName(keyed.join(twice, "_row", "left_semi").dropDuplicates(["_row"]))
-    return kept.select(*docs.columns)
+        kept = kept.unionByName(keyed.select("key", "row").join(twice, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

@@ -125,17 +125,18 @@ def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     doc_id, source, text = docs[id_col].cast("long"), docs[source_col].cast("string"), docs[text_col].cast("string")
     row = F.xxhash64(doc_id, source, text, doc_id.isNull(), source.isNull())
-    plan = _plan(docs, row, id_col, text_col, source_col).groupBy(F.col("row").alias("_row"))
+    plan = _plan(docs, row, id_col, text_col, source_col).groupBy(F.col("row").alias("key"))
     plan = plan.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
-    plan = materialize(plan.selectExpr("_row", "copies div rows as _copies", "copies % rows as _over"), "copies")
-    keyed = docs.withColumn("_row", row)
+    plan = materialize(plan.selectExpr("key", "copies div rows as even", "copies % rows as over"), "copies")
+    # Rows travel as one column, so that theirs can have any names.
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), row.alias("key"))
 
     def repeated(rows: DataFrame, count: str) -> DataFrame:
-        return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count).cast("int")))).select(*docs.columns)
+        return rows.select("row", F.explode(F.sequence(F.lit(1), F.col(count).cast("int")))).select("row.*")
 
-    even, over = plan.where("_copies > 0").drop("_over"), plan.where("_over > 0").drop("_copies")
+    even, over = plan.where("even > 0").drop("over"), plan.where("over > 0").drop("even")
     few = plan.count() <= BROADCAST_IDS
-    mixed = repeated(keyed.join(F.broadcast(even) if few else even, "_row"), "_copies")
+    mixed = repeated(keyed.join(F.broadcast(even) if few else even, "key"), "even")
     if over.isEmpty():
         return mixed
-    return mixed.unionByName(repeated(keyed.join(over, "_row").dropDuplicates(["_row"]), "_over"))
+    return mixed.unionByName(repeated(keyed.join(over, "key").dropDuplicates(["key"]), "over"))

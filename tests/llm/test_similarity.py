@@ -128,3 +128,8 @@ def test_links_among_many_near_copies_of_one_vector(spark):
     assert all(r.n_links <= links[i] for i, r in found.items())
     assert sum(r.n_links for r in found.values()) >= 0.9 * links.sum() > 0
     assert {found[i].component_id for i in np.flatnonzero(links)} == {4000}
+
+
+def test_rows_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 7, "p"), (2, "a b c d e f", 8, "q"), (3, "g", 9, "r")], "doc_id long, text string, _row long, key string")
+    assert sorted(map(tuple, keep_one_each(docs).collect())) == [(1, "a b c d e f", 7, "p"), (3, "g", 9, "r")]
