@@ -43,6 +43,11 @@ def ledger_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ledger_batch_load(spark, root, calendar=CALENDAR)
 
 
+def ledger_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """What half a year of late changes did to each month of a ledger loaded on July 1, 2025."""
+    return jobs.ledger_incremental_load(spark, root, dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc))
+
+
 def ledger_stream_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.ledger_stream_load(spark, root, new_location(spark, "ledger_stream"))
 

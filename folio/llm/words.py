@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 SPACES = b" \t\n\x0b\x0c\r"
 
 #: Texts are hashed in buffers of about this many bytes, which bounds the memory a worker needs.
-BUFFER = 1 << 20
+BUFFER = 1 << 17
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)

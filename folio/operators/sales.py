@@ -171,10 +171,14 @@ def kit_weights(kits: DataFrame, prices: DataFrame) -> DataFrame:
         kits.join(prices.select(F.col("product_id").alias("component_id"), "price"), "component_id", "left")
         .withColumn("weight", F.coalesce(F.col("price").cast("double"), F.lit(1.0)) * F.col("quantity").cast("double"))
     )
-    total = weights.groupBy("kit_id").agg(F.sum("weight").alias("total_weight"))
+    total = weights.groupBy("kit_id").agg(
+        F.sum("weight").alias("total_weight"), F.sum(F.col("quantity").cast("double")).alias("units"), F.count("*").alias("components")
+    )
+    # Where all components are free, units share the value; where there are none either, components do.
+    by_price = F.try_divide(F.col("weight"), F.col("total_weight"))
+    by_unit = F.try_divide(F.col("quantity").cast("double"), F.col("units"))
     return weights.join(total, "kit_id").select(
-        "kit_id", "component_id", F.col("quantity").alias("bom_quantity"),
-        (F.col("weight") / F.col("total_weight")).alias("ratio"),
+        "kit_id", "component_id", F.col("quantity").alias("bom_quantity"), F.coalesce(by_price, by_unit, 1 / F.col("components")).alias("ratio")
     )
 
 

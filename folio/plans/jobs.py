@@ -1,8 +1,9 @@
 """Batch jobs: build warehouse tables and write them.
 
 Every job writes to a fresh folder under the output root (never over the
-table it reads), reads the written rows back and returns them, so the
-returned DataFrame has a short lineage and survives executor loss.
+table it reads), publishes it under the table's stable name, reads the
+written rows back and returns them, so the returned DataFrame has a short
+lineage and survives executor loss.
 Ledger-grain tables are partitioned by accounting or sale month.
 """
 
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from folio.operators import ledger as ledger_ops, marts, panel, retail
 from folio.operators.marketing import ad_spend_daily, parse_spend
+from folio.plans.incremental import add_members, load_changes
+from folio.plans.published import publish, published
 from folio.plans.storage import materialize, new_location
 from folio.plans.warehouse import Warehouse
 
@@ -25,7 +28,7 @@ log = logging.getLogger(__name__)
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None, spread_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the rows read back.
+    """Write ``df`` as Parquet to a new folder, publish it as ``name`` and return the rows read back.
 
     A partitioned table is first range-partitioned on the partition columns
     plus ``spread_by`` (a unique key), so each task writes a contiguous run
@@ -40,6 +43,11 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by and spark.read.schema(df.schema).parquet(path).isEmpty():
+        # Without rows there is no partition either, and no file to tell the columns.
+        path = new_location(spark, name)
+        spark.createDataFrame([], df.schema).write.parquet(path)
+    publish(spark, name, [path])
     return spark.read.parquet(path)
 
 
@@ -55,22 +63,31 @@ def upsert(target: DataFrame | None, changes: DataFrame, keys: list[str], order:
 
 def ledger_batch_load(spark: SparkSession, root: str, previous: DataFrame | None = None,
                       calendar: tuple[dt.date, dt.date] = (dt.date(2023, 1, 1), dt.date(2025, 12, 31))) -> DataFrame:
-    """Load posted ledger lines, record the change marks and the dimension members to add."""
+    """Load posted ledger lines, move the change marks on and add missing dimension members."""
     w = Warehouse.open(spark, root, refresh=True)
     fresh = ledger_ops.ledger_fact(w.ledger)
     table = upsert(previous, fresh, ["line_id"]) if previous is not None else fresh
     if previous is not None:
         # Lines whose entry is no longer posted leave the table.
         table = table.join(fresh.select("line_id"), "line_id", "left_semi")
-    marks = (
-        w.move_lines.agg(F.max("write_date").alias("last_write")).withColumn("model", F.lit("move_lines"))
-        .unionByName(w.moves.agg(F.max("write_date").alias("last_write")).withColumn("model", F.lit("moves")))
-    )
-    write_table(marks, "marks")
+    seen = [t.agg(F.lit(root).alias("source"), F.lit(m).alias("model"), F.max("write_date").alias("last_write"))
+            for m, t in (("move_lines", w.move_lines), ("moves", w.moves))]
+    marks, old = seen[0].unionByName(seen[1]), published(spark, "marks")
+    marks = marks if old is None else marks.unionByName(old)
+    write_table(marks.groupBy("source", "model").agg(F.max("last_write").alias("last_write")), "marks")
     write_table(ledger_ops.heal_dimensions(w.ledger, w.partners, w.products, w.ledger_accounts, *calendar), "dimension_members_to_add")
+    add_members(spark, fresh)
     return write_table(table.withColumn("month", F.trunc("date", "month")), "ledger", ["month"], ["line_id"]).drop("month").select(*ledger_ops.LEDGER_COLUMNS)
 
 
+def ledger_incremental_load(spark: SparkSession, root: str, cutoff: dt.datetime) -> DataFrame:
+    """Load the ledger as it had landed before ``cutoff``, then only what changed since, and log the changes per month."""
+    w = Warehouse(spark, root)
+    early = F.col("write_date") < F.lit(cutoff)
+    load_changes(spark, w.moves.filter(early), w.move_lines.filter(early), w.ledger_accounts, restart=True)
+    return load_changes(spark, w.moves, w.move_lines, w.ledger_accounts)
+
+
 def ledger_range_rebuild(spark: SparkSession, root: str, start: dt.date, end: dt.date, current: DataFrame | None = None) -> DataFrame:
     """Replace an inclusive accounting-date range with freshly built rows, in a new location.
 
@@ -131,7 +148,7 @@ def ledger_close(spark: SparkSession, root: str) -> DataFrame:
 
     An empty bridge is written as an empty table, replacing the previous one.
     """
-    c = Warehouse.open(spark, root).close
+    c = Warehouse.open(spark, root, refresh=True).close
     write_table(c.credit_bridge, "credit_note_bridge")
     write_table(c.debit_bridge, "debit_note_bridge")
     write_table(c.void_moves, "void_moves")
@@ -147,7 +164,7 @@ SALES_FACT_COLUMNS = [
 
 def sales_fact_build(spark: SparkSession, root: str) -> DataFrame:
     """Close, net, explode and write the exploded sales table, then refresh the sales marts from it."""
-    w = Warehouse.open(spark, root)
+    w = Warehouse.open(spark, root, refresh=True)
     write_table(w.close.credit_bridge, "credit_note_bridge")
     write_table(w.close.debit_bridge, "debit_note_bridge")
     fact = write_table(w.sales_fact.select(*SALES_FACT_COLUMNS).withColumn("sale_month", F.trunc("sale_date", "month")), "sales_fact", ["sale_month"], ["line_id", "linked_invoice_id", "component_id"])
@@ -155,6 +172,7 @@ def sales_fact_build(spark: SparkSession, root: str) -> DataFrame:
     headed = marts.with_headers(fact, w.latest_moves)
     write_table(marts.sales_daily(headed), "sales_daily")
     write_table(marts.sales_monthly(headed), "sales_monthly")
+    write_table(marts.sales_kpis(headed), "sales_kpis")
     return fact
 
 
@@ -167,6 +185,8 @@ def aging_export_by_type(spark: SparkSession, root: str, aged: DataFrame) -> Dat
     path = new_location(spark, "aging_by_type")
     text = aged.withColumn("balance", F.regexp_replace(F.col("balance").cast("string"), r"\.", ","))
     text.write.partitionBy("partner_type").option("sep", ";").option("header", True).csv(path)
+    if spark.read.schema(text.schema).csv(path).isEmpty():
+        return aged.select("move_id", "partner_id", "balance", "days_overdue", "bucket", "partner_type").limit(0)
     back = spark.read.option("sep", ";").option("header", True).csv(path)
     return back.select(
         F.col("move_id").cast("bigint"), F.col("partner_id").cast("bigint"),
@@ -177,7 +197,7 @@ def aging_export_by_type(spark: SparkSession, root: str, aged: DataFrame) -> Dat
 
 def retail_files_load(spark: SparkSession, root: str) -> DataFrame:
     """Harmonize sell-out and stock, report control totals, set aside unparseable rows, write both tables."""
-    w = Warehouse.open(spark, root)
+    w = Warehouse.open(spark, root, refresh=True)
     sellout = retail.harmonize_sellout(w.retail_files, w.products, w.kits)
     stock = retail.harmonize_inventory(w.retail_files, w.products)
     write_table(retail.retail_control_totals(w.retail_files), "retail_control_totals")
