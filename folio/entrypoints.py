@@ -486,6 +486,10 @@ def ad_spend_daily(spark: SparkSession, root: str) -> DataFrame:
     return marketing.ad_spend_daily(_w(spark, root).ad_spend_text)
 
 
+def mapping_sheets_load(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.mapping_sheets_load(spark, root)
+
+
 def ad_spend_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ad_spend_load(spark, root)
 
@@ -568,7 +572,7 @@ def export_ledger(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     lines = _sales_lines(w)
     categorized = classification.customer_category(lines, w.partners, w.analytic_accounts)
-    return classification.export_ledger(categorized, lines.withColumnRenamed("country", "country_role"), w.analytic_accounts)
+    return classification.export_ledger(categorized, lines, w.partners, w.analytic_accounts)
 
 
 def assign_territory(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from folio.functions.columns import fold, month_start, starts_with_any
+from folio.settings import DEFAULT, Settings
 
 # Ordered account-code rules, first match wins:
 # (prefix, P&L concept, P&L order, expense type, balance level 1, balance level 2, liquidity, cash-flow row, activity)
@@ -121,55 +122,90 @@ CATEGORY_ALIASES = (
 )
 
 
-def customer_category(lines: DataFrame, partners: DataFrame, analytic: DataFrame, aliases: tuple = CATEGORY_ALIASES) -> DataFrame:
-    """Customer category per sales line, first rule that applies.
+# Country codes at the end of an analytic customer's tag, such as [CLI-SOL-EC].
+COUNTRY_CODES = (
+    ("CO", "Colombia"), ("EC", "Ecuador"), ("PE", "Peru"), ("PA", "Panama"), ("CL", "Chile"), ("US", "United States"), ("DO", "República Dominicana"),
+)
+# Words in the names of export cost centres that tell the country.
+CENTRE_COUNTRIES = (
+    ("ecuador", "Ecuador"), ("ecu ", "Ecuador"), ("peru", "Peru"), ("panama", "Panama"), ("chile", "Chile"), ("usa", "United States"),
+    ("dominicana", "República Dominicana"),
+)
+
+
+def country_of_name(name: str, patterns: tuple[tuple[str, str], ...]) -> Column:
+    """Country of the first pattern that a name matches, without regard to case and accents."""
+    found = [F.when(fold(name).like(pattern.lower()), country) for pattern, country in patterns]
+    return F.coalesce(*found, F.lit(None).cast("string"))
 
-    Export (foreign analytic country, a partner typed or tagged foreign, or
-    an export cost centre); web shop team; point-of-sale team or generic
-    consumer -> call centre; the entry's customer type; the analytic
-    channel's name; call centre by default. Aliases apply last.
+
+def _with_names(lines: DataFrame, partners: DataFrame, analytic: DataFrame, patterns: tuple[tuple[str, str], ...]) -> DataFrame:
+    """Sales lines with the names and the countries that tell where their customer is.
+
+    Patterns are tried on distinct partners and analytic accounts, not on lines.
     """
-    names = analytic.select(F.col("id").alias("_aid"), F.col("name").alias("_aname"))
-    p = partners.select(
-        F.col("id").alias("partner_id"), F.col("country").alias("partner_country"),
+    x = lines.join(partners.select(
+        F.col("id").alias("partner_id"), F.col("country").alias("partner_country"), country_of_name("name", patterns).alias("_partner_named"),
         F.exists("tag_names", lambda t: fold(t) == "exterior").alias("_tag_foreign"),
-    )
-    x = (
-        lines.join(p, "partner_id", "left")
-        .join(names.withColumnRenamed("_aid", "country").withColumnRenamed("_aname", "_country_name"), "country", "left")
-        .join(names.withColumnRenamed("_aid", "channel").withColumnRenamed("_aname", "_channel_name"), "channel", "left")
-        .join(names.withColumnRenamed("_aid", "cost_centre").withColumnRenamed("_aname", "_centre_name"), "cost_centre", "left")
-    )
+    ), "partner_id", "left")
+    code = F.regexp_extract("name", r"\[CLI-[A-Z]+-([A-Z]{2})[0-9]*\]", 1)
+    codes = F.create_map(*[F.lit(v) for pair in COUNTRY_CODES for v in pair])
+    accounts = analytic.select("id", "name", country_of_name("name", patterns).alias("named"), codes[code].alias("coded"))
+    for role in ("country", "channel", "cost_centre"):
+        x = x.join(accounts.select(F.col("id").alias(role), F.col("name").alias(f"_{role}_name")), role, "left")
+    return x.join(accounts.select(F.col("id").alias("customer"), F.col("named").alias("_customer_named"), F.col("coded").alias("_customer_coded")), "customer", "left")
+
+
+def customer_category(lines: DataFrame, partners: DataFrame, analytic: DataFrame, aliases: tuple = CATEGORY_ALIASES,
+                      settings: Settings = DEFAULT) -> DataFrame:
+    """Customer category per sales line, first rule that applies:
+
+    1. export, if the line bears an analytic customer or country, and the customer is abroad: by its analytic
+       name, the partner's name, the code in the analytic name or the analytic country, in that order;
+    2. export, if the partner is typed or tagged as foreign;
+    3. export, if the cost centre is an export one;
+    4. web shop, by team; 5. call centre, by the point-of-sale team;
+    6. the entry's customer type or else the analytic channel, where final consumers count as call centre;
+    7. call centre.
+
+    Aliases apply last.
+    """
+    x = _with_names(lines, partners, analytic, settings.customer_countries)
     team = fold(F.col("team"))
+    marked = F.col("customer").isNotNull() | F.col("country").isNotNull()
+    abroad = F.coalesce("_customer_named", "_partner_named", "_customer_coded", "_country_name")
     export = (
-        (F.col("_country_name").isNotNull() & (fold("_country_name") != "colombia"))
-        | (fold("partner_type") == "exportacion")
-        | F.coalesce(F.col("_tag_foreign"), F.lit(False))
-        | F.coalesce(fold("_centre_name").contains("export"), F.lit(False))
+        (marked & (fold(abroad) != "colombia"))
+        | fold("partner_type").isin("exportacion", "exterior")
+        | F.col("_tag_foreign")
+        | fold("_cost_centre_name").contains("export")
     )
+    kind = F.coalesce("partner_type", "_channel_name")
     raw = (
         F.when(export, "Exportacion")
-        .when(F.coalesce(team.contains("web"), F.lit(False)), "Tienda web")
-        .when(F.coalesce(team.contains("punto de venta"), F.lit(False)) | (fold("partner_type") == "consumidor final"), "Call center")
-        .when(F.col("partner_type").isNotNull(), F.col("partner_type"))
-        .when(F.col("_channel_name").isNotNull(), F.col("_channel_name"))
-        .otherwise("Call center")
+        .when(team.contains("web"), "Tienda web")
+        .when(team.contains("punto de venta") | (fold(kind) == "consumidor final"), "Call center")
+        .otherwise(F.coalesce(kind, F.lit("Call center")))
     )
     alias_map = F.create_map(*[x for pair in aliases for x in (F.lit(pair[0]), F.lit(pair[1]))])
     category = F.coalesce(alias_map[F.upper(F.trim(raw))], raw)
     return x.select("line_id", "move_id", "partner_id", category.alias("category"), F.col("partner_country").alias("country"))
 
 
-def export_ledger(categorized: DataFrame, lines: DataFrame, analytic: DataFrame) -> DataFrame:
-    """Export sales lines with a destination: analytic country, else the partner's non-domestic country."""
-    names = analytic.select(F.col("id").alias("country"), F.col("name").alias("_country_name"))
-    x = categorized.join(lines.select("line_id", "date", "net", "country_role", "customer"), "line_id").join(
-        names.withColumnRenamed("country", "country_role"), "country_role", "left"
-    )
-    foreign = F.when(fold("country") != "colombia", F.col("country"))
-    dest = F.coalesce(F.when(fold("_country_name") != "colombia", F.col("_country_name")), foreign)
+def export_ledger(categorized: DataFrame, lines: DataFrame, partners: DataFrame, analytic: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Export sales lines, and all with an analytic customer, with the country they go to.
+
+    The first that tells a country counts: the customer's name, the code in its
+    analytic name, a word in the cost centre's name, the analytic country, and
+    the partner's country unless that is the home country.
+    """
+    x = _with_names(lines.drop("partner_country"), partners, analytic, settings.customer_countries).join(categorized.select("line_id", "category"), "line_id")
+    centre = country_of_name("_cost_centre_name", tuple((f"%{word}%", country) for word, country in CENTRE_COUNTRIES))
+    foreign = F.when(fold("_country_name") != "colombia", F.col("_country_name"))
+    home = F.when(fold("partner_country") != "colombia", F.col("partner_country"))
     return x.filter((F.col("category") == "Exportacion") | F.col("customer").isNotNull()).select(
-        "line_id", "move_id", "partner_id", "date", "net", dest.alias("destination")
+        "line_id", "move_id", "partner_id", "date", "net",
+        F.coalesce("_customer_named", "_partner_named", "_customer_coded", centre, foreign, home).alias("destination"),
     )
 
 

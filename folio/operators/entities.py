@@ -114,3 +114,24 @@ def match_cities(
         F.when(F.col(city).isNull(), F.lit(None)).otherwise(F.coalesce("method", F.lit("unchanged"))).alias("method"),
         "score",
     )
+
+
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
+
+
+def trimmed(c: str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(F.col(c), F.lit(WHITE_SPACE))
+
+
+def clean_mapping(rows: DataFrame) -> DataFrame:
+    """A mapping from ``name`` to ``target``, as people keep it in a sheet, with one row per name.
+
+    White space at the ends goes, and rows without name. Of rows that repeat a
+    name the one with the lowest ``id`` counts, even if its target is empty;
+    ``repeats`` is the number of the others. Case and accents matter.
+    """
+    texts = {c: trimmed(c) for c in ("name", "target")}
+    named = rows.withColumns(texts).where("name <> ''")
+    first = F.min_by(F.struct(F.nullif("target", F.lit("")).alias("target")), "id")["target"]
+    return named.groupBy("name").agg(first.alias("target"), (F.count("*") - 1).alias("repeats"))

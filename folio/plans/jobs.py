@@ -17,11 +17,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from folio.operators import ledger as ledger_ops, marts, panel, retail
+from folio.operators.entities import clean_mapping, trimmed
 from folio.operators.marketing import ad_spend_daily, parse_spend
 from folio.plans.incremental import add_members, load_changes
 from folio.plans.published import publish, published
 from folio.plans.storage import materialize, new_location
 from folio.plans.warehouse import Warehouse
+from folio.sources.erp import read_records
+from folio.sources.layouts import read_layouts
 
 
 log = logging.getLogger(__name__)
@@ -207,6 +210,37 @@ def retail_files_load(spark: SparkSession, root: str) -> DataFrame:
     return write_table(sellout, "sellout")
 
 
+def retail_layouts_load(spark: SparkSession, path: str) -> DataFrame:
+    """Read retailers' files in any of their layouts into one table of units per store; unreadable files are listed."""
+    sold, unreadable = read_layouts(spark, path)
+    if not write_table(unreadable, "retail_files_unreadable").isEmpty():
+        log.warning("some retail files have no header that is known; they are listed in retail_files_unreadable")
+    return write_table(sold, "sellout_by_store")
+
+
+def erp_records_load(spark: SparkSession, path: str) -> DataFrame:
+    """Decode the ERP's JSON records of entry headers and write the posted ones."""
+    return write_table(read_records(spark, path).where("state = 'posted'").drop("state"), "entry_headers")
+
+
+def mapping_sheets_load(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the manual name mappings and replace the table of each sheet.
+
+    The table ``mapping_findings`` lists what a sheet's owner should mend: rows
+    without name and names that repeat.
+    """
+    sheets = Warehouse(spark, root).rule_sheets
+    loaded = []
+    for sheet, target in (("city_aliases", "city"), ("brand_aliases", "name")):
+        rows = kind_of(sheets, sheet).select("id", F.col("alias").alias("name"), F.col(target).alias("target"))
+        loaded.append(write_table(clean_mapping(rows), f"mapping_{sheet}").select(F.lit(sheet).alias("sheet"), "*"))
+        nameless = rows.where(F.coalesce(trimmed("name"), F.lit("")) == "").agg(F.lit(sheet).alias("sheet"), F.lit(None).cast("string").alias("name"), F.count("*").alias("rows"))
+        repeated = loaded[-1].where("repeats > 0").select("sheet", "name", F.col("repeats").alias("rows"))
+        loaded[-1] = (loaded[-1], nameless.where("rows > 0").unionByName(repeated))
+    write_table(loaded[0][1].unionByName(loaded[1][1]), "mapping_findings")
+    return loaded[0][0].unionByName(loaded[1][0])
+
+
 def ad_spend_load(spark: SparkSession, root: str) -> DataFrame:
     """Parse platform rows, set aside bad arity, keep restated days, write the daily table."""
     w = Warehouse(spark, root)

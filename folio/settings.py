@@ -41,6 +41,9 @@ class Settings:
     retailer_partners: tuple[tuple[str, int], ...] = (
         ("R01", 1), ("R02", 2), ("R03", 5), ("R04", 6), ("R05", 8), ("R06", 4),
     )
+    # Countries of customers abroad by name, the first match counts: a pattern as in LIKE, without accents, in any case.
+    # Names are surer than recorded countries. Add a customer here when it is new.
+    customer_countries: tuple[tuple[str, str], ...] = ()
     # Customer type whose members are left out of coverage totals.
     distributor_type: str = "Distribuidor"
     extra: dict = field(default_factory=dict, compare=False, hash=False)
