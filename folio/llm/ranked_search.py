@@ -96,7 +96,9 @@ def _search(rows: DataFrame, queries: Queries, k: int) -> DataFrame:
     shared = context.broadcast(queries)
     index = materialize(blocks.mapInArrow(_weigh(shared, docs or 0, tokens or 1), _IMPACTS), "index")
 
-    some = index.select("*", F.xxhash64("pairs").alias("_order")).orderBy("_order").limit(FIRST_BLOCKS).drop("_order")
+    mark = F.xxhash64("pairs")
+    lowest = [r[0] for r in index.select(mark.alias("mark")).orderBy("mark").limit(FIRST_BLOCKS).collect()]
+    some = index.where(mark.isin(lowest)).limit(FIRST_BLOCKS)
     first = some.repartition(FIRST_BLOCKS).mapInArrow(_find(shared, context.broadcast(np.ones(len(queries.counts), np.int64)), k), _HITS)
     floors = np.ones(len(queries.counts), np.int64)
     for query, floor in _best(first, k).where(F.col("rank") == k).select("query", "score").collect():  # one row a query
