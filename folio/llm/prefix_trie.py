@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.llm.uneven import join_uneven, numbered
@@ -29,7 +29,7 @@ from folio.plans.storage import materialize
 SHALLOW = 4096
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, in_order: bool = False) -> DataFrame:
     """Every distinct beginning of the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     A node stands for a sequence of (role, text); its members are the
@@ -44,13 +44,15 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
 
     Turns are ordered by ``turn``, null first, then by role and text. Null roles
     and texts are empty. Rows without ``conv_id`` are left out. Without any
-    conversation there is no node.
+    conversation there is no node. Say ``in_order`` if ``turn`` already counts
+    1, 2, ... in each conversation.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     rows = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv"), "turn", role.alias("role"), text.alias("text")
     )
-    placed = numbered(rows, "conv", [F.col("turn").asc_nulls_first(), F.col("role"), F.col("text")])
+    by = [F.col("turn").asc_nulls_first(), F.col("role"), F.col("text")]
+    placed = rows.withColumn("position", F.col("turn").cast("long")) if in_order else numbered(rows, "conv", by)
     turn = F.md5(F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text"))
     placed = placed.select("conv", F.col("position").alias("depth"), turn.alias("name"), F.length("text").cast("long").alias("chars"))
     ids = rows.select("conv")
@@ -61,15 +63,17 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     deepest = steps.agg(F.max("depth")).first()[0] or 0
     halves = [1 << i for i in range(deepest.bit_length())]
 
+    # Conversations are cut into blocks that hold all parts up to SHALLOW, so one shuffle serves these.
+    steps = steps.withColumn("block", F.floor(F.col("depth") / (2 * SHALLOW))).repartition("conv", "block")
     for half in halves:
         steps = _renamed(steps, half)
-    steps = materialize(steps, "prefixes")
+    steps = materialize(steps.drop("block"), "prefixes")
     # A node's smallest member names it among the nodes of its depth.
     heads = steps.groupBy("depth", "name").agg(F.min("conv").alias("head"), F.count("*").alias("n"), F.min("chars").alias("chars"))
     heads = materialize(heads, "heads")
     paths = materialize(join_uneven(steps.select("conv", "depth", "name"), heads.drop("chars"), ["depth", "name"]).drop("name"), "paths")
     above = paths.select(F.col("conv").alias("head"), (F.col("depth") + 1).alias("depth"), F.col("head").alias("parent"))
-    nodes = materialize(heads.select("depth", "head", F.col("n").alias("n_convs"), "chars").join(above, ["depth", "head"], "left"), "nodes")
+    nodes = heads.select("depth", "head", F.col("n").alias("n_convs"), "chars").join(above, ["depth", "head"], "left")
     children = nodes.where("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("parent").alias("head")).agg(F.count("*").alias("n_children"))
     nodes = nodes.join(children, ["depth", "head"], "left").fillna(0, ["n_children"])
     nodes = materialize(
@@ -95,16 +99,18 @@ def _within(half: int):
 
 def _renamed(steps: DataFrame, half: int) -> DataFrame:
     """Names in the lower half of each part take in the name at the cut above them."""
-    cuts = steps.where(_within(half) == half - 1).select("conv", _part(half), F.col("name").alias("upper"))
+    renamed = F.md5(F.concat("upper", F.lit("/"), "name"))
+    if half <= SHALLOW:
+        part = Window.partitionBy("conv", "block", _part(half))
+        upper = F.max(F.when(_within(half) == half - 1, F.col("name"))).over(part)
+        named = steps.withColumn("upper", upper)
+        return named.withColumn("name", F.when(_within(half) >= half, renamed).otherwise(F.col("name"))).drop("upper")
+    steps = materialize(steps, "prefixes")
     lower = steps.where(_within(half) >= half).withColumn("part", _part(half))
-    if half > SHALLOW:
-        lower = materialize(lower, "lower")
-        cuts = materialize(cuts.join(lower.groupBy("conv", "part").agg(F.count("*").alias("n")), ["conv", "part"]), "cuts")
-        joined = join_uneven(lower, cuts, ["conv", "part"])
-    else:
-        joined = lower.join(cuts, ["conv", "part"])
-    joined = joined.withColumn("name", F.md5(F.concat("upper", F.lit("/"), "name"))).drop("upper", "part")
-    return steps.where(_within(half) < half).unionByName(joined)
+    cuts = steps.where(_within(half) == half - 1).select("conv", _part(half), F.col("name").alias("upper"))
+    cuts = materialize(cuts.join(lower.groupBy("conv", "part").agg(F.count("*").alias("n")), ["conv", "part"]), "cuts")
+    lower = join_uneven(lower, cuts, ["conv", "part"]).withColumn("name", renamed).drop("upper", "part")
+    return steps.where(_within(half) < half).unionByName(lower)
 
 
 def _grafted(nodes: DataFrame, paths: DataFrame, half: int) -> DataFrame:

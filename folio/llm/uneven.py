@@ -9,6 +9,8 @@ from folio.plans.storage import materialize
 
 #: A key with more than this part of all rows is busy. There are at most as many busy keys.
 BUSY = 1000
+#: Rows of one key that a task can sort and count by itself.
+SORTED = 1_000_000
 
 
 def join_uneven(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
@@ -31,9 +33,12 @@ def join_uneven(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
 def numbered(rows: DataFrame, key: str, order: list) -> DataFrame:
     """Adds ``position``: 1, 2, ... within the rows of each ``key``, by ``order``.
 
-    Rows are sorted over the whole cluster and counted from there, so a key with
-    many rows is spread over tasks.
+    If a key has too many rows for one task, rows are sorted over the whole
+    cluster and counted from there.
     """
+    most = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if most <= SORTED:
+        return rows.withColumn("position", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
     by = [F.col(key), *order]
     placed = rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_place", F.monotonically_increasing_id())
     placed = materialize(placed, "placed")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from folio.llm import prefix_trie as module
+from folio.llm import uneven
 from folio.llm.prefix_trie import prefix_trie
 from folio.llm.uneven import join_uneven, numbered
 
@@ -55,7 +56,8 @@ def test_turns_that_tie_and_empty_tables(spark):
     assert prefix_trie(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_busy_keys_join_and_count_like_others(spark, tmp_path):
+def test_busy_keys_join_and_count_like_others(spark, monkeypatch):
+    monkeypatch.setattr(uneven, "SORTED", 100)
     rows = spark.range(20000).selectExpr("if(id % 3 = 0, 0, id) as k", "id")
     keys = rows.groupBy("k").count().selectExpr("k", "k + 1 as v", "count as n").where("k % 2 = 0")
     got = {(r.id, r.v) for r in join_uneven(rows, keys, ["k"]).collect()}
