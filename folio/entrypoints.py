@@ -20,7 +20,7 @@ from folio.operators import (
     statements, web,
 )
 from folio.plans import jobs
-from folio.plans.storage import new_location
+from folio.plans.storage import materialize, new_location
 from folio.plans.warehouse import Warehouse
 from folio.sources.tables import read_table
 from folio.streaming import loads
@@ -555,8 +555,20 @@ def account_reporting_tags(spark: SparkSession, root: str) -> DataFrame:
     return classification.account_reporting_tags(_w(spark, root).ledger_accounts)
 
 
+def report_tree_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of the preferred balance and income reports as rules on account codes."""
+    return classification.report_tree_rules(*classification.landed_reports(jobs.kind_of(_w(spark, root).rule_sheets, "report_lines")))
+
+
 def classify_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return classification.classify_accounts(_w(spark, root).ledger_accounts, classification.report_rules(spark))
+    """The line of the company's reports that each account belongs to."""
+    rules = classification.rules_from_tree(materialize(report_tree_rules(spark, root), "report_rules"))
+    return classification.classify_accounts(_w(spark, root).ledger_accounts, rules)
+
+
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Applies the manual corrections to every table they name and reports what became of each."""
+    return jobs.corrections_load(spark, root)
 
 
 def _sales_lines(w: Warehouse) -> DataFrame:

@@ -69,35 +69,6 @@ def account_reporting_tags(accounts: DataFrame, rules: tuple = ACCOUNT_RULES) ->
     )
 
 
-# Report layout as prefix rules: (prefix, excluded prefixes, section, concept, detail).
-REPORT_RULES = (
-    ("4", (), "income_statement", "revenue", None),
-    ("41", (), "income_statement", "revenue", "operating_revenue"),
-    ("42", (), "income_statement", "revenue", "other_income"),
-    ("5", (), "income_statement", "expenses", None),
-    ("51", ("5160", "5165"), "income_statement", "expenses", "administration"),
-    ("52", ("5260", "5265"), "income_statement", "expenses", "selling"),
-    ("5160", (), "income_statement", "expenses", "depreciation"),
-    ("5165", (), "income_statement", "expenses", "amortization"),
-    ("5260", (), "income_statement", "expenses", "depreciation"),
-    ("5265", (), "income_statement", "expenses", "amortization"),
-    ("53", (), "income_statement", "expenses", "non_operating"),
-    ("54", (), "income_statement", "expenses", "income_tax"),
-    ("6", (), "income_statement", "cost_of_sales", None),
-    ("7", (), "income_statement", "production_cost", None),
-    ("1", (), "balance_sheet", "assets", None),
-    ("2", (), "balance_sheet", "liabilities", None),
-    ("3", (), "balance_sheet", "equity", None),
-)
-
-
-def report_rules(spark: SparkSession, rules: tuple = REPORT_RULES) -> DataFrame:
-    return spark.createDataFrame(
-        [(p, list(ex), s, c, d) for p, ex, s, c, d in rules],
-        "prefix string, exclusions array<string>, section string, concept string, detail string",
-    )
-
-
 def classify_accounts(accounts: DataFrame, rules: DataFrame) -> DataFrame:
     """Section, concept and detail of the longest matching, non-excluded prefix rule (NULL if none)."""
     code = F.col("code")
@@ -420,6 +391,15 @@ def backfill_line_columns(ledger_roles: DataFrame, partner_dim: DataFrame, compa
 FORMULA_TOKEN = r"(\d+)(?:\\\(([\d,]+)\))?"
 
 
+def landed_reports(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Report lines as kept in the rule sheets, in the shape ``report_tree_rules`` reads: its ``lines`` and ``candidates``."""
+    lines = sheet.select(
+        F.concat_ws(" ", "statement", "report_rank").alias("report_id"), F.col("id").alias("line_id"), "parent_id", "name", "formula",
+        "statement", F.col("report_rank").alias("rank"),
+    )
+    return lines.drop("statement", "rank"), lines.select("statement", "rank", "report_id").distinct()
+
+
 def report_tree_rules(lines: DataFrame, candidates: DataFrame) -> DataFrame:
     """Flatten report trees into prefix rules with exclusions, leaf, parent and root.
 

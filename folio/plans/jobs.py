@@ -16,13 +16,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from folio.operators import ledger as ledger_ops, marts, panel, retail
+from folio.operators import ledger as ledger_ops, marts, panel, quality, retail
 from folio.operators.entities import clean_mapping, trimmed
 from folio.operators.marketing import ad_spend_daily, parse_spend
 from folio.plans.incremental import add_members, load_changes
 from folio.plans.published import publish, published
 from folio.plans.storage import materialize, new_location
-from folio.plans.warehouse import Warehouse
+from folio.plans.warehouse import TABLES, Warehouse
 from folio.sources.erp import read_records
 from folio.sources.layouts import read_layouts
 
@@ -261,6 +261,26 @@ def kind_of(stacked: DataFrame, kind: str) -> DataFrame:
     return stacked.filter(F.col("kind") == kind)
 
 
+def corrections_load(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the manual corrections to each table they name, and write it as ``<table>_corrected``.
+
+    Returns one row per active correction with its status. A table that isn't
+    landed, or has no ``id`` to find rows by, gives ``unknown_table``.
+    """
+    w = Warehouse(spark, root)
+    rules = kind_of(w.rule_sheets, "corrections").select(
+        "id", "table_name", F.lit("id").alias("key_column"), F.col("key").alias("key_value"), "field", "value", "active"
+    )
+    named = [r.table_name for r in rules.select("table_name").distinct().collect()]  # tables, not rows
+    known = sorted(t for t in named if t in TABLES and "id" in w.table(t).columns)
+    report = rules.where("active").where(~F.coalesce(F.col("table_name").isin(known), F.lit(False))).drop("active").withColumn("status", F.lit("unknown_table"))
+    for table in known:
+        corrected, done = quality.apply_corrections(w.table(table), rules, table, "id")
+        write_table(corrected, f"{table}_corrected")
+        report = report.unionByName(done)
+    return write_table(report, "corrections_report")
+
+
 def market_panel_load(spark: SparkSession, root: str) -> DataFrame:
     """Type the market panel and write it with its weekly totals.
 
