@@ -25,7 +25,9 @@ from folio.llm.words import PLAIN_WORDS, in_parts, mix, text_bytes
 #: Chunks have 2 ** CHUNK_BITS bytes on average.
 CHUNK_BITS = 7
 #: Chunks a worker remembers, at about 600 bytes each. When they are more, it starts afresh.
-MEMO_CHUNKS = 150_000
+MEMO_CHUNKS = 50_000
+#: Words it remembers besides, for chunks that are new.
+MEMO_WORDS = 250_000
 
 _GEAR = (mix(np.arange(256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -53,7 +55,7 @@ class ChunkEncoder:
     """Encodes and decodes texts exactly as the library does, one after the other."""
 
     def __init__(self, definition: str):
-        self._words = word_encoder(definition)
+        self._words = word_encoder(definition, MEMO_WORDS)
         self._memo: dict[bytes, bytes] = {}
         self._plain = self._words.tokenizer.decoder is None
         vocabulary = self._words.tokenizer.get_vocab(with_added_tokens=True)

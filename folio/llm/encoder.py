@@ -41,12 +41,13 @@ class _ByteLetters(dict):
 class WordEncoder:
     """Encodes texts (UTF-8 bytes) to ids, packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = MEMO_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.drops_spaces, self._keeps_spaces = _word_style(json.loads(definition))
+        self._remembered = remembered
         self._memo: dict[bytes, bytes] = {}
         self._runs: dict[str, bytes] = {}
         self._letters = _ByteLetters()
@@ -64,7 +65,7 @@ class WordEncoder:
         try:
             return b"".join(map(self._memo.__getitem__, words))
         except KeyError:
-            if len(self._memo) > MEMO_WORDS:
+            if len(self._memo) > self._remembered:
                 self._memo.clear()
                 self._runs.clear()
             self._learn({w for w in words if w not in self._memo})
@@ -121,9 +122,9 @@ def _word_style(definition: dict) -> tuple[bool, bool]:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str, remembered: int = MEMO_WORDS) -> WordEncoder:
     """The encoder of this worker process, which keeps its words from one task to the next."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, remembered)
 
 
 def shared_definition(spark: SparkSession, path: str) -> Broadcast:
