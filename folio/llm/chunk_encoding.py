@@ -25,9 +25,9 @@ from folio.llm.words import PLAIN_WORDS, in_parts, mix, text_bytes
 #: Chunks have 2 ** CHUNK_BITS bytes on average.
 CHUNK_BITS = 7
 #: Chunks a worker remembers, at about 600 bytes each. When they are more, it starts afresh.
-MEMO_CHUNKS = 50_000
+MEMO_CHUNKS = 20_000
 #: Words it remembers besides, for chunks that are new.
-MEMO_WORDS = 250_000
+MEMO_WORDS = 100_000
 
 _GEAR = (mix(np.arange(256, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
