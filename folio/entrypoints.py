@@ -22,7 +22,6 @@ from folio.operators import (
 from folio.plans import jobs
 from folio.plans.storage import materialize, new_location
 from folio.plans.warehouse import Warehouse
-from folio.sources.tables import read_table
 from folio.streaming import loads
 
 AS_OF_YEAR_END = dt.date(2025, 12, 31)
@@ -145,6 +144,14 @@ def net_by_reference(spark: SparkSession, root: str) -> DataFrame:
     return sales.net_by_reference(_w(spark, root).ledger)
 
 
+
+def sales_report_build(spark: SparkSession, root: str) -> DataFrame:
+    """The analysts' monthly sales report, from reference netting, with kits split equally."""
+    w = _w(spark, root)
+    cities = match_cities(spark, root)
+    return jobs.sales_report_build(*sales.reference_report(w.ledger, w.products, w.kits, w.partners, cities))
+
+
 def implied_fx(spark: SparkSession, root: str) -> DataFrame:
     return sales.implied_fx(_w(spark, root).ledger)
 
@@ -180,6 +187,15 @@ def customer_first_last(spark: SparkSession, root: str) -> DataFrame:
     return marts.customer_first_last(_marts_input(_w(spark, root)))
 
 
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return marts.customer_cohorts(_w(spark, root).sales_fact)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return marts.bought_together(_w(spark, root).net_sales_full)
+
+
 def repurchase(spark: SparkSession, root: str) -> DataFrame:
     return marts.repurchase(_marts_input(_w(spark, root)))
 
@@ -332,6 +348,12 @@ def age_receivables(spark: SparkSession, root: str) -> DataFrame:
     return _aged(_w(spark, root))
 
 
+
+def payment_days(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return receivables.payment_days(w.ledger, w.reconciliations)
+
+
 def aging_matrix(spark: SparkSession, root: str) -> DataFrame:
     return receivables.aging_matrix(_aged(_w(spark, root)))
 
@@ -439,10 +461,8 @@ def entry_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 def match_cities(spark: SparkSession, root: str) -> DataFrame:
     """Partner cities matched to the official names and aliases in the rule sheets."""
-    rules = read_table(spark, root, "rule_sheets")
-    gazetteer = rules.where("kind = 'gazetteer'").select("department", "city")
-    aliases = rules.where("kind = 'city_aliases'").select("alias", "city")
-    return entities.match_cities(_w(spark, root).partners.select("id", "state", "city"), gazetteer, aliases)
+    w = _w(spark, root)
+    return entities.match_cities(w.partners, jobs.kind_of(w.rule_sheets, "gazetteer"), jobs.kind_of(w.rule_sheets, "city_aliases"))
 
 
 def sellout_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,10 @@
-"""Entity cleaning: matching free-typed city names to a gazetteer.
-
-Matching runs on the distinct (department, city) spellings, never on every
-partner row, and the result is joined back. Exact and alias matches are
-equi-joins on folded text. Only spellings left over are compared with the
-gazetteer cities of their own department (every city when the department is
-unknown), and only those whose length lets them reach the threshold: the
-pairs come from equi-joins on (department, length) or length, so the
-comparisons per spelling are bounded by the size of the gazetteer, a
-reference table that does not grow with the data. Scores are computed in
-Arrow batches.
+"""Entity cleaning: free-typed city names matched to a gazetteer, and mappings that people keep in sheets.
+
+Cities are matched by distinct spelling, never by partner. Known names and
+aliases are equi-joins on folded text. Only other spellings are compared with
+cities of their department, and only with those whose length lets them be
+similar enough. Comparisons per spelling are thus bounded by the gazetteer, a
+reference table that doesn't grow with the data. They run in Arrow batches.
 """
 
 from __future__ import annotations
@@ -23,96 +19,62 @@ from pyspark.sql.types import DoubleType
 from folio.functions.columns import col, fold
 
 
-def fold_name(c: str | Column) -> Column:
-    """Accent-folded, upper-case, single-spaced and trimmed text; blank becomes NULL."""
-    folded = F.upper(F.trim(F.regexp_replace(fold(col(c)), r"\s+", " ")))
-    return F.when(folded != "", folded)
+def fold_place(c: str | Column) -> Column:
+    """Plain lower-case letters with single blanks between words; NULL if there is no letter."""
+    letters = F.regexp_replace(fold(col(c)), r"[^a-z\s]+", "")
+    return F.nullif(F.trim(F.regexp_replace(letters, r"\s+", " ")), F.lit(""))
 
 
 @pandas_udf(DoubleType())
 def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """The standard library's sequence-matcher ratio, 2 x matches / total length."""
-    return pd.Series([difflib.SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
-
-
-def match_cities(
-    rows: DataFrame,
-    gazetteer: DataFrame,
-    aliases: DataFrame | None = None,
-    department: str = "state",
-    city: str = "city",
-    threshold: float = 0.8,
-) -> DataFrame:
-    """Each row with its matched gazetteer city, the method and the score.
-
-    ``gazetteer``: department, city. ``aliases``: alias, city. Order:
-    folded exact match within the department (anywhere when the department
-    is not in the gazetteer); else an alias; else the most similar city of
-    the department (all cities if it is unknown) scoring at least
-    ``threshold``, the smaller name on ties; else the city is unchanged.
+    return pd.Series([difflib.SequenceMatcher(None, x, y, autojunk=False).ratio() for x, y in zip(a, b)], dtype="float64")
+
+
+def match_cities(partners: DataFrame, gazetteer: DataFrame, aliases: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The official name of each partner's city, and the method that found it.
+
+    ``gazetteer``: id, department, city. ``aliases``: id, alias, city. All texts
+    are compared folded. The first that applies:
+
+    - ``exact``: a city of the gazetteer, in any department;
+    - ``alias``: an alias of one;
+    - ``similar``: the most similar city, if its ratio reaches ``threshold``, of the department that the state
+      names, or of all if it names none; among equally similar ones the last in the alphabet;
+    - ``none``: the city stays as given, also where it is missing.
+
+    Rules without city don't count; of those with equal texts the lowest id does.
     """
-    gaz = (
-        gazetteer.select(fold_name("department").alias("_gd"), F.col("city").alias("_gcity"), fold_name("city").alias("_gc"))
-        .filter(F.col("_gc").isNotNull())
-        .dropDuplicates(["_gd", "_gc"])
-        .withColumn("_gl", F.length("_gc"))
+    official = gazetteer.select("id", fold_place("department").alias("department"), fold_place("city").alias("name"), "city").filter("name IS NOT NULL")
+    other = aliases.filter("city IS NOT NULL").select("id", fold_place("alias").alias("name"), "city").filter("name IS NOT NULL")
+    known = (
+        official.select("id", "name", "city", F.lit("exact").alias("method"), F.lit(1).alias("rank"))
+        .unionByName(other.select("*", F.lit("alias").alias("method"), F.lit(2).alias("rank")))
+        .groupBy("name").agg(F.min_by(F.struct("city", "method"), F.struct("rank", "id")).alias("known"))
     )
-    known_depts = gaz.select("_gd").distinct().withColumn("_dept_known", F.lit(True))
+    state = F.regexp_replace("state", r"\([A-Za-z]{2}\)\s*$", "")
+    places = partners.select(F.col("id").alias("partner_id"), "city", fold_place(state).alias("department"), fold_place("city").alias("name"))
+    departments = official.select("department").distinct().withColumn("is_department", F.lit(True))
     spellings = (
-        rows.select(fold_name(department).alias("_d"), fold_name(city).alias("_c"))
-        .filter(F.col("_c").isNotNull())
-        .distinct()
-        .join(known_depts, F.col("_d").eqNullSafe(F.col("_gd")), "left")
-        .select("_d", "_c", F.coalesce("_dept_known", F.lit(False)).alias("_dept_known"))
-    )
-
-    def candidates(left: DataFrame, key: str, gaz_key: str) -> DataFrame:
-        """Gazetteer entries of the spelling's department, or of any department when it is unknown."""
-        known = left.filter("_dept_known").join(gaz, (F.col("_d") == F.col("_gd")) & (F.col(key) == F.col(gaz_key)))
-        unknown = left.filter(~F.col("_dept_known")).join(gaz, F.col(key) == F.col(gaz_key))
-        return known.unionByName(unknown)
-
-    exact = (
-        candidates(spellings, "_c", "_gc")
-        .groupBy("_d", "_c")
-        .agg(F.min("_gcity").alias("match"))
-        .withColumn("method", F.lit("exact"))
-        .withColumn("score", F.lit(1.0))
-    )
-    matched = exact.select(F.col("_d").alias("_md"), F.col("_c").alias("_mc"))
-    rest = spellings.join(matched, F.col("_d").eqNullSafe(F.col("_md")) & (F.col("_c") == F.col("_mc")), "left_anti")
-    found = exact
-    if aliases is not None:
-        al = aliases.select(fold_name("alias").alias("_c"), F.col("city").alias("match")).groupBy("_c").agg(F.min("match").alias("match"))
-        by_alias = rest.join(al, "_c").select("_d", "_c", "match", F.lit("alias").alias("method"), F.lit(1.0).alias("score"))
-        found = found.unionByName(by_alias)
-        rest = rest.join(al, "_c", "left_anti")
-    # A ratio 2 x matches / (la + lb) >= t needs 2 x min(la, lb) >= t x (la + lb), so only
-    # gazetteer names of a few lengths can reach it: the pairs come from an equi-join on length.
-    la = F.length("_c")
-    lengths = F.filter(
-        F.sequence(F.lit(1), la * 2 + 1),
-        lambda lb: F.least(la, lb) * 2 >= (la + lb) * F.lit(threshold),
+        places.filter("name IS NOT NULL").select("department", "name").distinct()
+        .join(known, "name", "left_anti").join(departments, "department", "left").withColumn("length", F.length("name"))
     )
-    sized = rest.withColumn("_len", F.explode(lengths))
-    # The minimum of (-score, city) is the best score, then the smallest name.
-    scored = (
-        candidates(sized, "_len", "_gl")
-        .withColumn("score", similarity(F.col("_c"), F.col("_gc")))
-        .filter(F.col("score") >= threshold)
-        .groupBy("_d", "_c")
-        .agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("_gcity").alias("city"))).alias("best"))
+    # 2 x matches / (a + b) can reach the threshold only if 2 x the shorter length / (a + b) does.
+    size = F.length("name")
+    near = F.filter(F.sequence(F.lit(1), F.ceil(size * 2 / threshold).cast("int")), lambda n: F.least(size, n) * 2 >= (size + n) * threshold)
+    sized = official.select("id", F.col("department").alias("of"), F.col("name").alias("official"), F.col("city").alias("match"), F.explode(near).alias("length"))
+    within = spellings.filter("is_department").join(sized.withColumn("department", F.col("of")), ["department", "length"])
+    anywhere = spellings.filter("is_department IS NULL").join(sized, "length")
+    similar = (
+        within.unionByName(anywhere)
+        .withColumn("score", similarity("official", "name")).filter(F.col("score") >= threshold)
+        .groupBy("department", "name").agg(F.max_by("match", F.struct("score", "official", -F.col("id"))).alias("similar"))
+        .withColumnsRenamed({"department": "_department", "name": "_name"})
     )
-    similar = scored.select("_d", "_c", F.col("best.city").alias("match"), F.lit("similar").alias("method"), (-F.col("best.neg")).alias("score"))
-    found = found.unionByName(similar)
-    out = rows.withColumn("_d", fold_name(department)).withColumn("_c", fold_name(city))
-    joined = out.join(found.withColumnRenamed("_d", "_fd").withColumnRenamed("_c", "_fc"),
-                      F.col("_d").eqNullSafe(F.col("_fd")) & (F.col("_c") == F.col("_fc")), "left")
-    return joined.select(
-        *rows.columns,
-        F.coalesce("match", city).alias("matched_city"),
-        F.when(F.col(city).isNull(), F.lit(None)).otherwise(F.coalesce("method", F.lit("unchanged"))).alias("method"),
-        "score",
+    same = F.col("department").eqNullSafe(F.col("_department")) & (F.col("name") == F.col("_name"))
+    return places.join(known, "name", "left").join(similar, same, "left").select(
+        "partner_id", places["city"], F.coalesce("known.city", "similar", places["city"]).alias("matched_city"),
+        F.coalesce("known.method", F.when(F.col("similar").isNotNull(), "similar"), F.lit("none")).alias("method"),
     )
 
 

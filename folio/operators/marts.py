@@ -125,6 +125,54 @@ def customer_first_last(sales: DataFrame) -> DataFrame:
     )
 
 
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """What the new customers of each month buy in every later month.
+
+    A customer belongs to the month of their first sale. The rows of that month
+    (``months_since`` 0) hold new customers, all others returning ones. Months
+    in which nobody of a cohort buys have no row.
+    """
+    monthly = (
+        sales.filter("partner_id IS NOT NULL AND sale_date IS NOT NULL")
+        .groupBy("partner_id", month_start("sale_date").alias("month"))
+        .agg(F.sum("net").alias("value"))
+    )
+    # A customer has at most one row a month here, so no window grows with their sales.
+    joined = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("partner_id")))
+    cohorts = joined.groupBy("cohort", "month").agg(F.count("*").alias("customers"), F.sum("value").cast("decimal(18,4)").alias("value"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort", "month", F.months_between("month", "cohort").cast("int").alias("months_since"), "customers", "cohort_size",
+        money(F.col("customers") * 100.0 / F.col("cohort_size"), 1).alias("retention_pct"), "value",
+    )
+
+
+def bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products on the same invoice, and how much more often than by chance (``lift`` above 1).
+
+    ``sales`` are unexploded, so kits count as sold. Most invoices repeat the
+    products of another one; they are counted first, and each distinct set of
+    products is paired once. A set is never longer than the catalogue.
+    """
+    baskets = (
+        sales.filter("doc_kind = 'invoice' AND quantity > 0 AND product_id IS NOT NULL")
+        .groupBy("move_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        .groupBy("products").agg(F.count("*").alias("baskets"))
+    )
+    single = baskets.select(F.explode("products").alias("product"), "baskets").groupBy("product").agg(F.sum("baskets").alias("baskets"))
+    firsts = baskets.select(F.posexplode("products").alias("at", "product_a"), "products", "baskets")
+    pairs = (
+        firsts.select("product_a", F.explode(F.expr("slice(products, at + 2, size(products))")).alias("product_b"), "baskets")
+        .groupBy("product_a", "product_b").agg(F.sum("baskets").alias("together"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("product").alias(f"product_{side}"), F.col("baskets").alias(f"baskets_{side}")), f"product_{side}")
+    everything = baskets.agg(F.sum("baskets").cast("double")).scalar()
+    chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return pairs.select("product_a", "product_b", "together", "baskets_a", "baskets_b", (F.col("together") * everything / chance).alias("lift"))
+
+
 def repurchase(sales: DataFrame) -> DataFrame:
     """Customers and repeat customers per year at four levels.
 

@@ -230,6 +230,40 @@ def explode_kits_equal(sales: DataFrame, kits: DataFrame, settings: Settings = D
     return plain.unionByName(dropped).unionByName(exploded)
 
 
+
+def reference_report(
+    ledger: DataFrame, products: DataFrame, kits: DataFrame, partners: DataFrame, cities: DataFrame, settings: Settings = DEFAULT
+) -> tuple[DataFrame, DataFrame]:
+    """The analysts' sales lines, netted by reference, and the kits left out for want of a recipe.
+
+    Customer, team and type are those of the first invoice (lowest id) that bears
+    the number and product. A kit gives one row per component with the kit's units
+    and an equal part of its value. ``cities``: partner_id, matched_city.
+    """
+    heads = (
+        ledger.filter("account_class = 4 AND doc_kind = 'invoice'")
+        .groupBy("number", "product_id")
+        .agg(F.min_by(F.struct(F.col("move_invoice_date").alias("invoice_date"), F.col("move_partner_id").alias("partner_id"), "team", "partner_type"), "move_id").alias("head"))
+    )
+    sold = _with_product_code(net_by_reference(ledger).filter("number IS NOT NULL"), products).filter(
+        starts_with_any("product_code", settings.commercial_prefixes)
+    )
+    recipes = kits.groupBy(F.col("kit_id").alias("product_id")).agg(F.collect_set("component_id").alias("components"))
+    rows = sold.join(heads, ["number", "product_id"]).join(recipes, "product_id", "left").select("*", "head.*")
+    no_recipe = F.col("components").isNull() & F.col("product_code").startswith(settings.kit_code_prefix)
+    parts = F.coalesce("components", F.array("product_id"))
+    customers = partners.select(F.col("id").alias("partner_id"), "parent_id").join(cities.select("partner_id", "matched_city"), "partner_id", "left")
+    report = (
+        rows.filter(~no_recipe)
+        .withColumn("net", F.when(F.col("components").isNull(), F.col("net")).otherwise(money(F.col("net").cast("double") / F.size(parts))))
+        .withColumn("component_id", F.explode(parts))
+        .join(customers, "partner_id", "left")
+        .select("number", "product_id", "component_id", "invoice_date", "partner_id", F.coalesce("parent_id", "partner_id").alias("customer_id"),
+                F.col("matched_city").alias("city"), "team", "partner_type", "quantity", "net")
+    )
+    return report, rows.filter(no_recipe).select("number", "product_id", "product_code", "invoice_date", "quantity", "net")
+
+
 def net_by_reference(ledger: DataFrame) -> DataFrame:
     """Older netting: credit-note lines subtract from the invoice named after ':' in their reference."""
     class4 = ledger.filter(F.col("account_class") == 4)

@@ -198,6 +198,29 @@ def aging_export_by_type(spark: SparkSession, root: str, aged: DataFrame) -> Dat
     )
 
 
+
+#: Rows that a spreadsheet holds below its header.
+SPREADSHEET_ROWS = 1_048_575
+
+
+def sales_report_build(report: DataFrame, without_recipe: DataFrame) -> DataFrame:
+    """Write the sales report as a table and, for spreadsheets, as one file per invoice month.
+
+    Files are ';'-separated with decimal commas, under ``sales_report_files`` in the
+    output folder. A month that no spreadsheet could hold continues in further files.
+    """
+    if not write_table(without_recipe, "sales_report_kits_without_recipe").isEmpty():
+        log.warning("the sales report leaves out kits without recipe; they are listed in sales_report_kits_without_recipe")
+    written = write_table(report, "sales_report")
+    amounts = {c: F.translate(F.col(c).cast("string"), ".", ",") for c in ("quantity", "net")}
+    files = written.withColumns(amounts).withColumn("month", F.date_format("invoice_date", "yyyy-MM"))
+    (
+        files.repartition("month").write.partitionBy("month").option("maxRecordsPerFile", SPREADSHEET_ROWS)
+        .options(sep=";", header=True, escape='"').csv(new_location(report.sparkSession, "sales_report_files"))
+    )
+    return written
+
+
 def retail_files_load(spark: SparkSession, root: str) -> DataFrame:
     """Harmonize sell-out and stock, report control totals, set aside unparseable rows, write both tables."""
     w = Warehouse.open(spark, root, refresh=True)
