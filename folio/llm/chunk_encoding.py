@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.columns import id_of, text_of
 from folio.llm.encoder import shared_definition, word_encoder
-from folio.llm.words import PLAIN_WORDS, in_parts, mix, text_bytes
+from folio.llm.words import bound_batches, PLAIN_WORDS, in_parts, mix, text_bytes
 
 #: Chunks have 2 ** CHUNK_BITS bytes on average.
 CHUNK_BITS = 7
@@ -100,6 +100,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     unsigned 32-bit integers) and ``decoded``, which is null if ``decode`` is
     off. Null texts are empty; an empty text has no ids.
     """
+    bound_batches(docs.sparkSession)
     definition = shared_definition(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from folio.llm.components import connected_components
-from folio.llm.words import chain, in_parts, shingle_sets, text_bytes
+from folio.llm.words import bound_batches, chain, in_parts, shingle_sets, text_bytes
 from folio.plans.storage import materialize
 
 #: A token in more sets than this is frequent.
@@ -60,6 +60,7 @@ def near_duplicates(
     """
     if not 75 <= similarity <= 100:
         raise ValueError("similarity must be from 75 to 100 percent")
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     described = materialize(rows.mapInArrow(_describe(words), "doc_id long, n_shingles long, digest binary, outline binary, " + _PARITY_TYPES), "shingles")
     # Documents with equal sets are linked; the one with the smallest id stands for them.

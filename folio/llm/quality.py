@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.words import PLAIN_WORDS, Words, in_parts, mix, text_bytes
+from folio.llm.words import PLAIN_WORDS, Words, bound_batches, in_parts, mix, text_bytes
 
 #: Documents the classifiers are fitted on, at most: labelled ones, and unlabelled ones that they label for each other.
 LABELLED_DOCS = 6_000
@@ -159,6 +159,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     beyond the first serve as others, without their labels. Null labels count as
     none, null texts as empty.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(*(docs[c] for c in _COLUMNS)).where("doc_id is not null")
     marked = labels.select(F.col("doc_id").alias("of"), F.col("quality").cast("double").alias("truth")).dropna()
     order = F.xxhash64("of")

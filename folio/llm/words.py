@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: White space that separates words.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -18,6 +19,9 @@ SPACES = b" \t\n\x0b\x0c\r"
 #: Texts are hashed in buffers of about this many bytes, which bounds the memory a worker needs.
 BUFFER = 1 << 17
 
+#: Documents that travel to a Python worker together.
+BATCH_ROWS = 1_000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -143,6 +147,17 @@ def shingle_sets(texts: Sequence[bytes], size: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python in batches of ``BATCH_ROWS`` in this session, unless it has a setting of its own.
+
+    Spark's default is ten times as many, and both sides of the transfer hold whole batches of texts.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, so that long texts don't add up in a worker."""
     for batch in batches:
