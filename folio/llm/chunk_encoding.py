@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.columns import id_of, text_of
 from folio.llm.encoder import shared_definition, word_encoder
-from folio.llm.words import bound_batches, PLAIN_WORDS, in_parts, mix, text_bytes
+from folio.llm.words import PLAIN_WORDS, bound_batches, in_parts, mix, text_bytes
 
 #: Chunks have 2 ** CHUNK_BITS bytes on average.
 CHUNK_BITS = 7
