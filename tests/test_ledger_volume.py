@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from folio.operators.ledger import ledger_lines
+from folio.plans import storage
+from folio.plans.warehouse import Warehouse
 from folio.sources.schemas import SCHEMAS
 
 
@@ -46,3 +48,11 @@ def test_whole_lines_are_shuffled_once(spark):
         assert _shuffles_with(plan, "analytic_distribution") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_the_credit_bridge_does_not_write_the_closed_ledger(spark, sf001, monkeypatch):
+    written = []
+    monkeypatch.setattr("folio.plans.warehouse.materialize", lambda df, name, *rest: written.append(name) or storage.materialize(df, name, *rest))
+    w = Warehouse(spark, sf001, materialized=True)
+    assert not w.close.credit_bridge.isEmpty()
+    assert sorted(written) == ["credit_note_bridge", "latest_moves", "ledger"]
