@@ -56,3 +56,11 @@ def test_the_credit_bridge_does_not_write_the_closed_ledger(spark, sf001, monkey
     w = Warehouse(spark, sf001, materialized=True)
     assert not w.close.credit_bridge.isEmpty()
     assert sorted(written) == ["credit_note_bridge", "latest_moves", "ledger"]
+
+
+def test_net_sales_do_not_write_the_ledger_again(spark, sf001, monkeypatch):
+    wide = []
+    monkeypatch.setattr("folio.plans.warehouse.materialize", lambda df, name, *rest: (
+        "analytic_distribution" in df.columns and wide.append(name)) or storage.materialize(df, name, *rest))
+    assert not Warehouse(spark, sf001, materialized=True).net_sales.isEmpty()
+    assert wide == ["ledger"]
