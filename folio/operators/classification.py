@@ -290,7 +290,9 @@ def impute_cost_centres(lines: DataFrame, moves: DataFrame, accounts: DataFrame,
     ).join(centres, "centre_id").groupBy("first_key").agg(
         F.max_by("centre_id", "pos").alias("dist_centre"), F.max_by("centre", "pos").alias("dist_name")
     )
-    numbers = moves.groupBy(F.col("id").alias("move_id")).agg(F.max_by("number", "write_date").alias("number"))
+    # Only the numbers that a rule names, since Spark may hand these to every task.
+    prefixes = tuple(p for kind, matches, *_ in rules if kind == "document" for p in matches)
+    numbers = moves.groupBy(F.col("id").alias("move_id")).agg(F.max_by("number", "write_date").alias("number")).filter(starts_with_any("number", prefixes))
     codes = accounts.select(F.col("id").alias("account_id"), "code")
     x = (
         lines.select("id", "write_date", "move_id", "account_id", "journal_id", "partner_id", first_key.alias("first_key"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from folio.functions.holidays import colombian_holidays
+from folio import entrypoints
 from folio.operators import classification, retail
 
 
@@ -58,3 +59,9 @@ def test_holidays_move_to_mondays():
     november = [d for d in colombian_holidays(2025) if d.month == 11]
     assert november == [dt.date(2025, 11, 3), dt.date(2025, 11, 17)]
     assert dt.date(2025, 4, 18) in colombian_holidays(2025) and len(colombian_holidays(2025)) == 18
+
+
+def test_only_document_numbers_that_rules_name_are_joined(spark, sf001):
+    centres = entrypoints.impute_cost_centres(spark, sf001)
+    plan = centres._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Filter" in step and "StartsWith(number" in step for step in plan.splitlines())
