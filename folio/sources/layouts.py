@@ -9,6 +9,11 @@ tells the layout:
 * ``Tienda / Producto`` and a column for each date: an outline, in which a row without values names the store of the rows below it.
 
 Lines are ordered by their place in the file, so a large file is read by many tasks.
+
+Where retailers send very many small files, opening each takes longer than its
+content. They can be landed packed instead: as Parquet files with the columns
+``source_file``, ``retailer``, ``part`` and ``content``, the bytes of the file
+from one line end to another.
 """
 
 from __future__ import annotations
@@ -39,33 +44,41 @@ def _cells(line: Column, separator: str) -> Column:
     return F.transform(parts, clean)
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files as an array of ``cells``, with its ``block`` and its place ``at`` in it."""
+def _landed(spark: SparkSession, path: str, packed: bool) -> DataFrame:
+    """The files' ``bytes``, a line or several in a row, with their ``block`` and place ``at`` in it."""
+    if packed:
+        return spark.read.parquet(path).select(*_FILE, F.col("part").alias("block"), F.lit(0).alias("at"), F.col("content").alias("bytes"))
     lines = spark.read.text(path).select(
         *(F.col(c).cast("string") for c in _FILE), F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"), F.col("value").cast("binary").alias("bytes"),
     )
-    lines = materialize(lines, "layout_lines")
+    return materialize(lines, "layout_lines")
+
+
+def read_cells(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """Every line of the files as an array of ``cells``, with its ``block`` and its place ``at`` in it."""
+    landed = _landed(spark, path, packed)
     text = F.col("bytes").cast("string")
     count = lambda sign: F.sum(F.length("bytes") - F.length(F.replace(text, F.lit(sign), F.lit("")).cast("binary")))
-    files = lines.groupBy(*_FILE).agg(F.bool_and(F.is_valid_utf8(text)).alias("utf8"), (count("|") > count(";")).alias("pipes"))
-    line = F.when(F.col("utf8"), text).otherwise(F.decode("bytes", "ISO-8859-1"))
-    line = F.regexp_replace(line, "^﻿|\r$", "")
+    files = landed.groupBy(*_FILE).agg(F.bool_and(F.is_valid_utf8(text)).alias("utf8"), (count("|") > count(";")).alias("pipes"))
+    text = F.when(F.col("utf8"), text).otherwise(F.decode("bytes", "ISO-8859-1"))
+    lines = landed.join(files, _FILE).select(*_FILE, "block", "at", "pipes", F.posexplode(F.split(text, "\r\n|\r|\n", -1)).alias("i", "line"))
+    line = F.regexp_replace("line", "^﻿", "")
     cells = F.when(F.col("pipes"), _cells(line, r"\|")).otherwise(_cells(line, ";"))
-    return lines.join(files, _FILE).select(*_FILE, "block", "at", cells.alias("cells"))
+    return lines.select(*_FILE, "block", F.struct("at", "i").alias("at"), cells.alias("cells"))
 
 
 def _total(cell: Column) -> Column:
     return F.coalesce(F.upper(cell) == "TOTAL", F.lit(False))
 
 
-def read_layouts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_layouts(spark: SparkSession, path: str, packed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Units per file, date, product and store, and the files in which no header was found.
 
     Texts stay as they are but for blanks at their ends; blank is NULL. Units
     that are no number don't count, and a row without any is absent.
     """
-    rows = materialize(read_cells(spark, path), "layout_cells")
+    rows = materialize(read_cells(spark, path, packed), "layout_cells")
     names = F.transform("cells", fold)
     is_header = F.array_contains(names, "producto") & F.array_contains(names, "fecha") | (F.get(names, 0) == OUTLINE)
     place = F.struct("block", "at")
